@@ -53,4 +53,5 @@ def chinese_count(c: Column, strip: str = "層") -> Column:
     kept = F.regexp_replace(F.regexp_replace(c, strip, ""), _KEEP, "")
     tokens = F.regexp_extract_all(kept, F.lit(_TOKEN), 0)
     total = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda acc, t: acc + _token_value(t))
-    return F.coalesce(F.least(total, F.lit(_INT_MAX)), F.lit(0)).cast("int")
+    # least() skips nulls, so the missing case is settled before the cap
+    return F.least(F.coalesce(total, F.lit(0).cast("bigint")), F.lit(_INT_MAX)).cast("int")
