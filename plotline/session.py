@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Session settings the cleaning plan relies on. The rare-label collapse joins the kept rows
+# with label counts taken from the same rows; both sides carry the 13-column number check and
+# the missing-token rewrites of all raw columns, and inferring filters from those constraints
+# costs the optimizer tens of seconds per plan while adding no useful filter. Adaptive
+# execution re-plans joins and partition counts from runtime sizes and splits skewed joins.
+SESSION_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply SESSION_SETTINGS to the session (runtime SQL settings only)."""
+    for key, value in SESSION_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
@@ -50,3 +70,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `{folder}/{name}.parquet`."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make `package` importable in the Python workers (as spark-submit --py-files would).
+
+    The package folder is zipped once per session into the shared folder and added with
+    `addPyFile`. Jobs call this before running Python code (pandas or Arrow functions) on
+    executors.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = (id(sc), package.__name__)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(pkg_dir)
+    target = run_dir(spark, f"pyfiles-{package.__name__}") + ".zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(local)
+    _SHIPPED.add(key)
