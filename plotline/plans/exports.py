@@ -63,15 +63,21 @@ SUMMARY_SCHEMA = StructType(
 
 
 def write_summary_csv(summary: DataFrame, path: str) -> None:
-    """The summary as headed CSV without an index column, rows in ascending key order."""
+    """The summary as headed CSV without an index column, rows in ascending key order.
+
+    Leading and trailing blanks are kept (the CSV writer trims them by default), since labels
+    compare exactly.
+    """
     (ordered_summary(summary)
      .write.mode("overwrite").option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """The exported summary read back with its declared types."""
     return (spark.read.schema(SUMMARY_SCHEMA).option("header", "true").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").csv(path))
 
 

@@ -40,7 +40,9 @@ def assert_same_rows(df: DataFrame, rows: list[tuple], columns: list[str] | None
     got = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
     want = [tuple(r) for r in rows]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    key = lambda t: tuple(_norm(x) for x in t)
+    def key(t):
+        return tuple(_norm(x) for x in t)
+
     got.sort(key=key)
     want.sort(key=key)
     for g, w in zip(got, want):
