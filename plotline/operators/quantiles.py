@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
+from plotline.session import shared_dir
+
 # Rows a value window may hold before it is ranked exactly in one task.
 EXACT_WINDOW_ROWS = 2_000_000
 # Buckets per narrowing pass.
@@ -35,9 +37,8 @@ def _window(values: DataFrame, lo: float | None, hi: float | None) -> DataFrame:
     return values.where(cond)
 
 
-def _rank_in_small_window(win: DataFrame, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based `ranks` inside a window small enough to rank in one task."""
-    counted = win.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+def _rank_counted(counted: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based `ranks` from (v, c) value counts few enough to rank in one task."""
     w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("upto", F.sum("c").over(w))
     hit_any = F.lit(False)
@@ -52,6 +53,15 @@ def _rank_in_small_window(win: DataFrame, ranks: list[int]) -> dict[int, float]:
     return out
 
 
+def _value_counts(values: DataFrame) -> DataFrame:
+    return values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _rank_in_small_window(win: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based `ranks` inside a window small enough to rank in one task."""
+    return _rank_counted(_value_counts(win), ranks)
+
+
 def _order_statistic(values: DataFrame, rank: int, n: int, exact_window_rows: int,
                      buckets: int) -> float:
     """Value at 0-based `rank` of the non-null column `v`, by narrowing value windows."""
@@ -87,12 +97,20 @@ def _order_statistic(values: DataFrame, rank: int, n: int, exact_window_rows: in
 def order_statistics(values: DataFrame, ranks: list[int], n: int,
                      exact_window_rows: int = EXACT_WINDOW_ROWS,
                      buckets: int = BUCKETS) -> dict[int, float]:
-    """Values at the 0-based `ranks` of the non-null double column `v` holding n rows."""
+    """Values at the 0-based `ranks` of the non-null double column `v` holding n rows.
+
+    When the column has at most `exact_window_rows` distinct values (areas and prices repeat
+    heavily), their counts are ranked directly; otherwise value windows are narrowed first.
+    """
     ranks = sorted(set(ranks))
     if n <= exact_window_rows:
         return _rank_in_small_window(values, ranks)
+    counted = _value_counts(values)
+    if counted.limit(exact_window_rows + 1).count() <= exact_window_rows:
+        return _rank_counted(counted, ranks)
     # Several passes follow: store the value column once in the checkpoint folder so each pass
     # scans it instead of recomputing the plan that produced it.
+    shared_dir(values.sparkSession)
     values = values.checkpoint(eager=True)
     return {r: _order_statistic(values, r, n, exact_window_rows, buckets) for r in ranks}
 

@@ -240,3 +240,316 @@ LATEST_DEAL_QUARTER_SQL = f"""
 SELECT serial_no, max(year * 10 + season) // 10 AS year, max(year * 10 + season) % 10 AS season
 FROM ({LOADED_ROWS_SQL}) WHERE kind = 'a' AND serial_no IS NOT NULL GROUP BY serial_no
 """
+
+
+def _dec(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), {_DEC}) THEN CAST(trim({c}) AS DOUBLE) END"
+
+
+def _int(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), {_INT}) THEN TRY_CAST(trim({c}) AS BIGINT) END"
+
+
+_ZONING_TEXT = ("coalesce(CASE WHEN contains(zoning, '其他:') THEN string_split(zoning, '其他:')[-1] "
+                "ELSE zoning END, '特')")
+_LOADED = f"({LOADED_ROWS_SQL})"
+_KEPT = f"(SELECT * FROM {_LOADED} WHERE remark IS NULL AND {_FAILED})"
+_FOLDER = "regexp_extract(source_path, '^(.*)/[^/]*$', 1)"
+_FILE = "regexp_extract(source_path, '[^/]*$', 0)"
+
+# Release calendar of the listed releases.
+ROC_YEAR_SQL = """
+SELECT DISTINCT release,
+  CAST(regexp_extract(release, '([0-9]{2,3})([1-4])$', 1) AS INTEGER) AS roc_year,
+  CAST(regexp_extract(release, '([0-9]{2,3})([1-4])$', 1) AS INTEGER) + 1911 AS year,
+  CAST(regexp_extract(release, '([0-9]{2,3})([1-4])$', 2) AS INTEGER) AS season
+FROM release_files WHERE regexp_matches(release, '([0-9]{2,3})([1-4])$')
+"""
+
+# Release year and season of every raw row.
+PERIOD_FROM_PATH_SQL = f"""
+SELECT source_path, serial_no,
+  CASE WHEN regexp_matches({_FOLDER}, '([0-9]{{2,3}})([1-4])$')
+       THEN CAST(regexp_extract({_FOLDER}, '([0-9]{{2,3}})([1-4])$', 1) AS INTEGER) + 1911 END AS year,
+  CASE WHEN regexp_matches({_FOLDER}, '([0-9]{{2,3}})([1-4])$')
+       THEN CAST(regexp_extract({_FOLDER}, '([0-9]{{2,3}})([1-4])$', 2) AS INTEGER) END AS season
+FROM deal_rows
+"""
+
+# City of every raw row of an active city code.
+CITY_LOOKUP_SQL = f"""
+SELECT d.source_path, d.serial_no, c.code AS city_code, c.name AS city
+FROM deal_rows d JOIN (SELECT code, min(name) AS name FROM cities WHERE active GROUP BY code) c
+  ON c.code = left({_FILE.replace('source_path', 'd.source_path')}, 1)
+"""
+
+# Raw resale rows of per-city files in folders starting with 'real'.
+KIND_SCAN_SQL = f"""
+SELECT * FROM deal_rows
+WHERE starts_with({_FOLDER}, 'real') AND regexp_matches({_FILE}, '^[a-z]_lvr_land_a\\.csv$')
+"""
+
+# Raw rows without sub-header lines.
+SUBHEADER_SKIP_SQL = f"""
+SELECT * FROM deal_rows
+WHERE NOT coalesce(
+  CASE WHEN total_price IN ({_TOKENS}) THEN NULL ELSE total_price END IS NOT NULL
+  AND CASE WHEN rooms IN ({_TOKENS}) THEN NULL ELSE rooms END IS NOT NULL
+  AND regexp_matches(total_price, '[A-Za-z]') AND regexp_matches(rooms, '[A-Za-z]'), false)
+"""
+
+# Loaded rows without a remark.
+REMARK_FILTER_SQL = f"SELECT * FROM {_LOADED} WHERE remark IS NULL"
+
+# Loaded rows of the release years 2013 and 2014.
+QUARTER_RANGE_SCAN_SQL = f"SELECT * FROM {_LOADED} WHERE year >= 2013 AND year < 2015"
+
+# First filled area spelling per loaded row.
+COLUMN_FALLBACK_SQL = f"""
+SELECT source_path, serial_no, coalesce(land_sqm_total, land_sqm) AS land_sqm_any,
+  coalesce(building_sqm_total, building_sqm) AS building_sqm_any,
+  coalesce(parking_sqm_paren, parking_sqm_total, parking_sqm) AS parking_sqm_any
+FROM {_LOADED}
+"""
+
+# Unit price per ping per loaded row.
+PRICE_PER_PING_SQL = f"""
+SELECT source_path, serial_no, price_per_sqm, {_dec('price_per_sqm')} * 3.30579 AS price_per_ping
+FROM {_LOADED}
+"""
+
+# Areas in ping per loaded row.
+AREA_TO_PING_SQL = f"""
+SELECT source_path, serial_no,
+  {_dec('coalesce(land_sqm_total, land_sqm)')} * 0.3025 AS land_ping,
+  {_dec('coalesce(building_sqm_total, building_sqm)')} * 0.3025 AS building_ping,
+  {_dec('coalesce(parking_sqm_paren, parking_sqm_total, parking_sqm)')} * 0.3025 AS parking_ping
+FROM {_LOADED}
+"""
+
+# Parking price per whole ping per loaded row.
+PARKING_UNIT_PRICE_SQL = f"""
+SELECT source_path, serial_no,
+  CASE WHEN trunc(pp) <> 0 THEN CAST(price AS DOUBLE) / trunc(pp) END AS parking_price_per_ping
+FROM (SELECT source_path, serial_no, {_int('parking_price')} AS price,
+        {_dec('coalesce(parking_sqm_paren, parking_sqm_total, parking_sqm)')} * 0.3025 AS pp
+      FROM {_LOADED})
+"""
+
+# Building age at 2024 per loaded row.
+BUILDING_AGE_SQL = f"SELECT source_path, serial_no, completed, {_AGE} AS age FROM {_LOADED}"
+
+# Building form before the first ASCII bracket per loaded row.
+BUILDING_TYPE_LABEL_SQL = f"""
+SELECT source_path, serial_no, building_type, split_part(building_type, '(', 1) AS label
+FROM {_LOADED}
+"""
+
+# Yes/no flags per loaded row.
+YES_NO_FLAGS_SQL = f"""
+SELECT source_path, serial_no,
+  CASE WHEN has_partition = '有' THEN true WHEN has_partition = '無' THEN false END AS has_partition,
+  CASE WHEN has_management = '有' THEN true WHEN has_management = '無' THEN false END AS has_management
+FROM {_LOADED}
+"""
+
+# Floor count read from Chinese numerals per loaded row.
+FLOOR_COUNT_SQL = f"SELECT source_path, serial_no, floors, {_FLOOR_COUNT} AS floor_count FROM {_LOADED}"
+
+# Zoning label per loaded row.
+ZONING_TEXT_SQL = f"SELECT source_path, serial_no, zoning, {_ZONING_TEXT} AS zoning_text FROM {_LOADED}"
+
+_RULES = "(SELECT raw_value, min(label) AS label FROM recode_rules WHERE dictionary = '{d}' GROUP BY raw_value)"
+
+# Land type from the zoning dictionary per loaded row.
+LAND_TYPE_RECODE_SQL = f"""
+SELECT source_path, serial_no, zt AS zoning_text, r.label AS land_type
+FROM (SELECT source_path, serial_no, {_ZONING_TEXT} AS zt FROM {_LOADED}) l
+LEFT JOIN {_RULES.format(d='zoning')} r ON r.raw_value = zt
+"""
+
+# Parking label per loaded row.
+PARKING_TYPE_RECODE_SQL = f"""
+SELECT source_path, serial_no, parking_type, r.label AS parking_label
+FROM {_LOADED} l LEFT JOIN {_RULES.format(d='parking')} r
+  ON r.raw_value IS NOT DISTINCT FROM l.parking_type
+"""
+
+# Material label per loaded row.
+MATERIAL_RECODE_SQL = f"""
+SELECT source_path, serial_no, material, coalesce(r.label, material) AS material_label
+FROM {_LOADED} l LEFT JOIN {_RULES.format(d='material')} r
+  ON r.raw_value IS NOT DISTINCT FROM l.material
+"""
+
+# Bands of age and layout counts per kept row.
+CAPPED_BANDS_SQL = f"""
+SELECT source_path, serial_no, {_band(_AGE, 10)} AS age_band, {_band(_FLOOR_COUNT, 1)} AS floors,
+  {_band("CAST(trim(rooms) AS BIGINT)", 1)} AS rooms, {_band("CAST(trim(halls) AS BIGINT)", 1)} AS halls,
+  {_band("CAST(trim(baths) AS BIGINT)", 1)} AS baths
+FROM {_KEPT}
+"""
+
+# Zoning labels after the rare-label collapse per kept row.
+RARE_ZONING_COLLAPSE_SQL = f"""
+SELECT source_path, serial_no, kind, year, season, zoning_text,
+  CASE WHEN count(*) OVER (PARTITION BY kind, year, season, zoning_text) < 100 THEN '特'
+       ELSE zoning_text END AS zoning_collapsed
+FROM (SELECT *, {_ZONING_TEXT} AS zoning_text FROM {_KEPT})
+"""
+
+# Material spellings after the rare-label collapse per kept row.
+RARE_MATERIAL_COLLAPSE_SQL = f"""
+SELECT source_path, serial_no, kind, year, season, material,
+  CASE WHEN material IS NULL THEN NULL
+       WHEN count(*) OVER (PARTITION BY kind, year, season, material) < 50 THEN '特'
+       ELSE material END AS material_collapsed
+FROM {_KEPT}
+"""
+
+# Labels that the rare-label rules turn into 特.
+RARE_LABEL_REPORT_SQL = f"""
+SELECT * FROM ({CATEGORY_COUNTS_SQL})
+WHERE n < CASE WHEN "column" = 'zoning' THEN 100 ELSE 50 END
+"""
+
+_RESALE = f"({RESALE_HISTORY_SQL})"
+_ALL = f"({CLEAN_ROWS_SQL})"
+
+# Residential resale rows from 2012 on.
+RESIDENTIAL_FILTER_SQL = f"SELECT * FROM {_RESALE} WHERE main_use = '住家用' AND year >= 2012"
+
+# Resale rows below 2,000,000 ping of building area.
+UPPER_BOUND_FILTER_SQL = f"SELECT * FROM {_RESALE} WHERE building_ping < 2000000"
+
+# Resale rows strictly inside the 5th-95th percentile band of building area.
+QUANTILE_TRIM_SQL = f"""
+WITH h AS {_RESALE},
+b AS (SELECT quantile_cont(building_ping, 0.05) AS lo, quantile_cont(building_ping, 0.95) AS hi FROM h)
+SELECT h.* FROM h, b WHERE building_ping > lo AND building_ping < hi
+"""
+
+
+def _trend(measure: str, keys: str, with_n: bool) -> str:
+    n = ", count(*) AS n" if with_n else ""
+    return f"""
+WITH h AS {_RESALE},
+b AS (SELECT quantile_cont({measure}, 0.05) AS lo, quantile_cont({measure}, 0.95) AS hi FROM h)
+SELECT {keys}, year, avg({measure}) AS mean_value{n}
+FROM h, b
+WHERE main_use = '住家用' AND {measure} > lo AND {measure} < hi AND year >= 2012
+GROUP BY {keys}, year
+"""
+
+
+# Trimmed residential price-per-ping trend per district.
+PRICE_PER_PING_TREND_SQL = _trend("price_per_ping", "district", False)
+# Trimmed residential building-area trend per city and district.
+CITY_DISTRICT_TREND_SQL = _trend("building_ping", "city, district", True)
+
+# Segment means and counts with kind as a key.
+SEGMENT_SUMMARY_BY_KIND_SQL = f"""
+SELECT kind, {_KEYS},
+  avg(price_per_ping) AS price_per_ping, avg(land_ping) AS land_ping,
+  avg(building_ping) AS building_ping, avg(CAST(total_price AS DOUBLE)) AS total_price,
+  count(*) AS count
+FROM {_ALL} WHERE {_KEYS_NOT_NULL}
+GROUP BY kind, {_KEYS}
+"""
+
+_CLEAN_NAMES = ["year", "season", "city", "district", "land_type", "price_per_ping", "address",
+                "serial_no", "building_type", "age_band", "material", "has_management", "floors",
+                "rooms", "halls", "baths", "has_partition", "land_ping", "building_ping",
+                "total_price", "parking_ping", "parking_price", "parking_type",
+                "parking_price_per_ping", "kind", "main_use"]
+
+# Non-null values per clean column, kind and quarter.
+COLUMN_FILL_REPORT_SQL = "WITH h AS " + _ALL + "\n" + " UNION ALL ".join(
+    f"SELECT kind, year, season, '{c}' AS \"column\", count({c}) AS non_null, count(*) AS n_rows "
+    f"FROM h GROUP BY kind, year, season" for c in _CLEAN_NAMES)
+
+# Distinct values and null rows per quarter and profiled column.
+CATEGORY_DRIFT_SQL = "WITH h AS " + _RESALE + "\n" + " UNION ALL ".join(
+    f"SELECT year, season, '{c}' AS \"column\", count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL "
+    f"THEN 1 ELSE 0 END) AS n_distinct, count(*) - count({c}) AS n_null FROM h GROUP BY year, season"
+    for c in _PROFILED)
+
+# Rows per kind, release and publication lag in quarters.
+LATE_REGISTRATION_REPORT_SQL = f"""
+SELECT kind, year, season,
+  CAST(year * 4 + season - 1 - CASE WHEN regexp_matches(deal_date, '^[0-9]{{5,}}$')
+       AND CAST(substr(deal_date, length(deal_date) - 3, 2) AS INTEGER) BETWEEN 1 AND 12
+       THEN (CAST(left(deal_date, length(deal_date) - 4) AS INTEGER) + 1911) * 4
+            + (CAST(substr(deal_date, length(deal_date) - 3, 2) AS INTEGER) - 1) // 3 END AS INTEGER) AS lag,
+  count(*) AS n
+FROM {_LOADED} GROUP BY ALL
+"""
+
+# Year-over-year change of mean price per ping per city and district.
+YOY_DISTRICT_CHANGE_SQL = f"""
+WITH m AS (SELECT city, district, year, avg(price_per_ping) AS mean_price FROM {_RESALE}
+           WHERE price_per_ping IS NOT NULL GROUP BY ALL)
+SELECT a.city, a.district, a.year, a.mean_price, b.mean_price AS prev_mean,
+  CASE WHEN b.mean_price <> 0 THEN (a.mean_price - b.mean_price) / b.mean_price END AS pct_change
+FROM m a LEFT JOIN m b ON a.city = b.city AND a.district = b.district AND b.year = a.year - 1
+"""
+
+# Three most expensive districts per city and year.
+TOP_DISTRICTS_BY_PRICE_SQL = f"""
+SELECT city, year, CAST(rank AS INTEGER) AS rank, district, mean_price, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, year ORDER BY mean_price DESC, district) AS rank
+  FROM (SELECT city, year, district, avg(price_per_ping) AS mean_price, count(*) AS n
+        FROM {_RESALE} WHERE price_per_ping IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+# Gross rental yield per city, district and year.
+RENT_TO_PRICE_RATIO_SQL = f"""
+SELECT city, district, year, rent_per_ping, price_per_ping, 12 * rent_per_ping / price_per_ping AS gross_yield
+FROM (SELECT city, district, year,
+        avg(CASE WHEN kind = 'c' AND building_ping > 0 THEN total_price / building_ping END) AS rent_per_ping,
+        avg(CASE WHEN kind = 'a' THEN price_per_ping END) AS price_per_ping
+      FROM {_ALL} WHERE kind IN ('a', 'c') GROUP BY ALL)
+WHERE rent_per_ping IS NOT NULL AND price_per_ping > 0
+"""
+
+# Every raw floor label of the resale files with its value and count.
+FLOOR_LABEL_AUDIT_SQL = f"""
+SELECT floors, {_FLOOR_COUNT} AS floor_count, count(*) AS n
+FROM {_LOADED} WHERE kind = 'a' GROUP BY floors
+"""
+
+# Histogram of building area per district, 120 bins over each district's range.
+DISTRICT_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT district, building_ping AS x FROM {_RESALE}
+           WHERE building_ping IS NOT NULL AND building_ping < 2000000),
+r AS (SELECT district,
+        CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+        CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY district),
+c AS (SELECT v.district, least(CAST(floor((x - lo) / ((hi - lo) / 120)) AS INTEGER), 119) AS bin,
+        count(*) AS n FROM v JOIN r USING (district) GROUP BY ALL),
+g AS (SELECT district, lo, hi, unnest(range(120)) AS bin FROM r)
+SELECT g.district, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 120) AS lower,
+  lo + (g.bin + 1) * ((hi - lo) / 120) AS upper, coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON c.district = g.district AND c.bin = g.bin
+"""
+
+# Approximate-median reference: exact medians' counts per district and year.
+DISTRICT_YEAR_COUNTS_SQL = f"""
+SELECT district, year, count(*) AS n FROM {_RESALE}
+WHERE price_per_ping IS NOT NULL GROUP BY ALL
+"""
+
+# Header layouts per release.
+HEADER_DRIFT_REPORT_SQL = """
+WITH f AS (
+  SELECT release, has_bom,
+         list_transform(header, lambda h, i: CASE WHEN i = 1 THEN regexp_replace(h, '^\\x{FEFF}', '') ELSE h END) AS ord
+  FROM release_files
+), s AS (SELECT *, list_sort(list_distinct(ord)) AS cols FROM f),
+o AS (SELECT release, cols, ord, count(*) AS n, count(*) FILTER (WHERE has_bom) AS bom FROM s GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY release, cols ORDER BY n DESC, array_to_string(ord, ',')) AS rk FROM o)
+SELECT release, cols AS columns, sum(n) AS n_files, sum(bom) AS n_bom,
+       coalesce(sum(n) FILTER (WHERE rk > 1), 0) AS n_reordered
+FROM r GROUP BY release, cols
+"""

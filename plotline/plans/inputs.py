@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.operators.cleaning import DEFAULT_AS_OF_YEAR, clean_transactions
-from plotline.session import configure, read_table
+from plotline.session import configure, read_table, spread
 from plotline.sources.release_rows import load_release_rows
 
 
@@ -30,7 +30,7 @@ def read_release_tables(spark: SparkSession, folder: str) -> ReleaseTables:
     session, which the cleaning plan needs to plan quickly."""
     configure(spark)
     return ReleaseTables(
-        deal_rows=read_table(spark, folder, "deal_rows"),
+        deal_rows=spread(read_table(spark, folder, "deal_rows")),
         release_files=read_table(spark, folder, "release_files"),
         cities=read_table(spark, folder, "cities"),
         recode_rules=read_table(spark, folder, "recode_rules"),

@@ -72,6 +72,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the cluster's cores when its scan yields fewer splits than cores.
+
+    A file with few row groups scans in few tasks, and the per-row parsing that follows would
+    then use only those cores. A large input already scans in many splits and is returned
+    unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 _SHIPPED: set[tuple[int, str]] = set()
 
 
