@@ -27,6 +27,17 @@ def load_report(loaded: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Per kind, quarter and checked column: rows set aside because that column did not parse.
+
+    A row failing several columns counts once under each of them.
+    """
+    return (
+        quarantined.select(*PERIOD_KEYS, F.explode("failed_columns").alias("column"))
+        .groupBy(*PERIOD_KEYS, "column").agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
 def column_fill_report(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per kind, quarter and clean column: non-null values and the quarter's row count."""
     columns = list(columns or CLEAN_COLUMNS)

@@ -26,8 +26,8 @@ from plotline.operators.quarantine import kept_rows
 from plotline.operators.rare_labels import (
     MATERIAL_THRESHOLD,
     ZONING_THRESHOLD,
-    category_counts,
     collapse_rare,
+    label_counts,
 )
 from plotline.operators.recode import recode
 from plotline.schema import AREA_ALIASES, CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -53,6 +53,22 @@ def with_measures(df: DataFrame) -> DataFrame:
     })
 
 
+def with_floor_counts(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add floor_count: the Chinese-numeral floor label read once per distinct label.
+
+    The label table comes from the label aggregation and is small; joining it back keeps the
+    numeral reader (a higher-order function) off the per-row path. A missing label reads as 0.
+    """
+    labels = (
+        counts.where(F.col("column") == "floors").select(F.col("value").alias("_floor_label"))
+        .distinct()
+        .withColumn("_floor_value", chinese_count(F.col("_floor_label")))
+    )
+    joined = df.join(labels, F.col("floors") == F.col("_floor_label"), "left")
+    return joined.withColumn("floor_count", F.coalesce(F.col("_floor_value"), F.lit(0))).drop(
+        "_floor_label", "_floor_value")
+
+
 def clean_transactions(loaded: DataFrame, recode_rules: DataFrame,
                        as_of_year: int = DEFAULT_AS_OF_YEAR,
                        zoning_threshold: int = ZONING_THRESHOLD,
@@ -63,13 +79,14 @@ def clean_transactions(loaded: DataFrame, recode_rules: DataFrame,
     quarters together equals cleaning each alone. Repeated rows stay repeated.
     """
     kept = kept_rows(loaded).withColumn("zoning_text", zoning_text(F.col("zoning")))
-    counts = category_counts(kept)
+    counts = label_counts(kept, ["floors"])
     df = collapse_rare(kept, counts, "zoning", "zoning_text", "zoning_collapsed", zoning_threshold)
     df = collapse_rare(df, counts, "material", "material", "material_collapsed", material_threshold)
     df = recode(df, "zoning_collapsed", recode_rules, "zoning", "land_type", keep_unlisted=False)
     df = recode(df, "material_collapsed", recode_rules, "material", "material_label",
                 keep_unlisted=True)
     df = recode(df, "parking_type", recode_rules, "parking", "parking_label", keep_unlisted=False)
+    df = with_floor_counts(df, counts)
     df = with_measures(df)
     total_price = parse_integer(F.col("total_price"))
     parking_price = parse_integer(F.col("parking_price"))
@@ -87,7 +104,7 @@ def clean_transactions(loaded: DataFrame, recode_rules: DataFrame,
         capped_band(building_age(F.col("completed"), as_of_year), 10).alias("age_band"),
         F.col("material_label").alias("material"),
         yes_no_flag(F.col("has_management")).alias("has_management"),
-        capped_band(chinese_count(F.col("floors")), 1).alias("floors"),
+        capped_band(F.col("floor_count"), 1).alias("floors"),
         capped_band(parse_integer(F.col("rooms")), 1).alias("rooms"),
         capped_band(parse_integer(F.col("halls")), 1).alias("halls"),
         capped_band(parse_integer(F.col("baths")), 1).alias("baths"),

@@ -115,22 +115,34 @@ def order_statistics(values: DataFrame, ranks: list[int], n: int,
     return {r: _order_statistic(values, r, n, exact_window_rows, buckets) for r in ranks}
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[list, int]:
-    """Interpolated quantiles of the non-null values of `column`, and their count."""
+def exact_quantiles(df: DataFrame, column: str, probs: list[float],
+                    exact_window_rows: int = EXACT_WINDOW_ROWS) -> tuple[list, int]:
+    """Interpolated quantiles of the non-null values of `column`, and their count.
+
+    One pass over `df` stores the per-value counts in the checkpoint folder (values repeat, so
+    this is far smaller than the input); the ranks are then read from that table. Only when the
+    distinct values are too many to rank in one task are value windows narrowed instead.
+    """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    shared_dir(df.sparkSession)
+    counted = _value_counts(values).checkpoint(eager=True)
+    stats = counted.agg(F.count(F.lit(1)).alias("m"), F.sum("c").alias("n")).first()
+    n = int(stats["n"] or 0)
     if n == 0:
         return [None for _ in probs], 0
     wanted = []
     for q in probs:
         i = math.floor((n - 1) * q)
         wanted += [i, min(i + 1, n - 1)]
-    stats = order_statistics(values, wanted, n)
+    if stats["m"] <= exact_window_rows:
+        found = _rank_counted(counted, sorted(set(wanted)))
+    else:
+        found = order_statistics(values, wanted, n, exact_window_rows)
     out = []
     for q in probs:
         h = (n - 1) * q
         i = math.floor(h)
-        x0, x1 = stats[i], stats[min(i + 1, n - 1)]
+        x0, x1 = found[i], found[min(i + 1, n - 1)]
         out.append(x0 + (h - i) * (x1 - x0))
     return out, n
 

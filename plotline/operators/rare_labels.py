@@ -22,20 +22,26 @@ MATERIAL_THRESHOLD = 50
 THRESHOLDS = {"zoning": ZONING_THRESHOLD, "material": MATERIAL_THRESHOLD}
 
 
-def category_counts(kept: DataFrame) -> DataFrame:
-    """n per (kind, year, season, column, value) for zoning text and raw material, nulls skipped."""
-    pairs = F.array(
+def label_counts(kept: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """n per (kind, year, season, column, value) for zoning text, raw material and the raw
+    `extra` columns, non-null values only, from one aggregation."""
+    pairs = [
         F.struct(F.lit("zoning").alias("column"), zoning_text(F.col("zoning")).alias("value")),
         F.struct(F.lit("material").alias("column"), F.col("material").alias("value")),
-    )
+    ] + [F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in (extra or [])]
     return (
-        kept.select(*PERIOD_KEYS, F.inline(pairs))
+        kept.select(*PERIOD_KEYS, F.inline(F.array(*pairs)))
         .where(F.col("value").isNotNull())
         .groupBy(*PERIOD_KEYS, "column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
+def category_counts(kept: DataFrame) -> DataFrame:
+    """n per (kind, year, season, column, value) for zoning text and raw material, nulls skipped."""
+    return label_counts(kept)
+
+
 def rare_label_report(counts: DataFrame, zoning_threshold: int = ZONING_THRESHOLD,
                       material_threshold: int = MATERIAL_THRESHOLD) -> DataFrame:
     """Counted labels below their column's threshold, which the collapse turns into '特'."""

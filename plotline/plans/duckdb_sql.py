@@ -553,3 +553,10 @@ SELECT release, cols AS columns, sum(n) AS n_files, sum(bom) AS n_bom,
        coalesce(sum(n) FILTER (WHERE rk > 1), 0) AS n_reordered
 FROM r GROUP BY release, cols
 """
+
+# Rows set aside per kind, quarter and unparsable column.
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT kind, year, season, col AS "column", count(*) AS n_rows
+FROM (SELECT kind, year, season, unnest(failed_columns) AS col FROM ({QUARANTINE_ROWS_SQL}))
+GROUP BY ALL
+"""

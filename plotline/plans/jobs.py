@@ -237,6 +237,11 @@ def reload_quarter(spark: SparkSession, sf_dir: str, release: str = "real_estate
     return history.reload_quarter(spark, tables, paths.table, release, kind, AS_OF)
 
 
+def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows set aside per kind, quarter and unparsable column."""
+    return audits.quarantine_summary(_quarantine(_loaded(spark, sf_dir)))
+
+
 def load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.load_report(_loaded(spark, sf_dir))
 

@@ -85,6 +85,8 @@ CASES = [
      ["city", "district", "year", "rent_per_ping", "price_per_ping", "gross_yield"]),
     ("floor_label_audit", sql.FLOOR_LABEL_AUDIT_SQL, ["floors", "floor_count", "n"]),
     ("district_histogram", sql.DISTRICT_HISTOGRAM_SQL, ["district", "bin", "lower", "upper", "count"]),
+    ("quarantine_summary", sql.QUARANTINE_SUMMARY_SQL,
+     ["kind", "year", "season", "column", "n_rows"]),
     ("header_drift_report", sql.HEADER_DRIFT_REPORT_SQL,
      ["release", "columns", "n_files", "n_bom", "n_reordered"]),
 ]
