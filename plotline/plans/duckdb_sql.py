@@ -534,7 +534,7 @@ SELECT g.district, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 120)
 FROM g LEFT JOIN c ON c.district = g.district AND c.bin = g.bin
 """
 
-# Approximate-median reference: exact medians' counts per district and year.
+# Value counts per district and year, the n of the approximate median.
 DISTRICT_YEAR_COUNTS_SQL = f"""
 SELECT district, year, count(*) AS n FROM {_RESALE}
 WHERE price_per_ping IS NOT NULL GROUP BY ALL

@@ -78,6 +78,7 @@ def test_json_and_csv_round_trips(spark, data_root):
 
 def test_json_reload_fails_on_bad_records(spark):
     out = tempfile.mkdtemp(prefix="plotline-bad-")
+    # a made-up record whose year is not a number
     with open(os.path.join(out, "part.json"), "w", encoding="utf-8") as fh:
         fh.write('{"year": "not a year", "season": 1}\n')
     import pytest
