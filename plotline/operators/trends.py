@@ -102,3 +102,53 @@ def rent_to_price_ratio(clean_all: DataFrame) -> DataFrame:
         g.where(F.col("rent_per_ping").isNotNull() & (F.col("price_per_ping") > 0))
         .withColumn("gross_yield", F.lit(12.0) * F.col("rent_per_ping") / F.col("price_per_ping"))
     )
+
+
+PRESALE_KIND = "b"
+RESALE_KIND = "a"
+
+
+def new_build_premium(clean_all: DataFrame) -> DataFrame:
+    """Presale over resale mean price per ping per city, district and release year.
+
+    One partially aggregated groupBy computes both means side by side (no join), so the
+    shuffle carries one small row per key and map task. Keys where either side has no
+    priced row, or the resale mean is not positive, have no ratio and are left out.
+    """
+    price = F.col("price_per_ping")
+    presale = F.when(F.col("kind") == PRESALE_KIND, price)
+    resale = F.when(F.col("kind") == RESALE_KIND, price)
+    g = (
+        clean_all.where(F.col("kind").isin(PRESALE_KIND, RESALE_KIND) & price.isNotNull())
+        .groupBy("city", "district", "year")
+        .agg(F.avg(presale).alias("presale_price"), F.count(presale).alias("n_presale"),
+             F.avg(resale).alias("resale_price"), F.count(resale).alias("n_resale"))
+    )
+    return (
+        g.where(F.col("presale_price").isNotNull() & (F.col("resale_price") > 0))
+        .withColumn("premium", F.col("presale_price") / F.col("resale_price"))
+    )
+
+
+def district_price_index(clean: DataFrame, base: float = 100.0) -> DataFrame:
+    """Quarterly price-per-ping index per city and district, chained from quarter to quarter.
+
+    `link` is the mean over the mean of the district's previous quarter with priced rows;
+    the index multiplies the links from the district's first such quarter (the base, set to
+    `base`), which equals base * mean / first mean. The window runs over one row per district
+    and quarter after a partial aggregation, so each window partition holds at most the number
+    of released quarters, whatever the row count.
+    """
+    means = (
+        clean.where(F.col("price_per_ping").isNotNull())
+        .groupBy("city", "district", "year", "season")
+        .agg(F.avg("price_per_ping").alias("mean_price"), F.count(F.lit(1)).alias("n"))
+    )
+    order = Window.partitionBy("city", "district").orderBy("year", "season")
+    first = F.first("mean_price").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    prev = F.lag("mean_price").over(order)
+    return means.select(
+        "city", "district", "year", "season", "mean_price", "n",
+        F.when(prev != 0, F.col("mean_price") / prev).alias("link"),
+        F.when(first != 0, F.lit(base) * F.col("mean_price") / first).alias("price_index"),
+    )

@@ -560,3 +560,28 @@ SELECT kind, year, season, col AS "column", count(*) AS n_rows
 FROM (SELECT kind, year, season, unnest(failed_columns) AS col FROM ({QUARANTINE_ROWS_SQL}))
 GROUP BY ALL
 """
+
+# Presale over resale mean price per ping per city, district and year, where both sides exist.
+NEW_BUILD_PREMIUM_SQL = f"""
+WITH p AS (SELECT city, district, year, avg(price_per_ping) AS presale_price, count(*) AS n_presale
+           FROM {_ALL} WHERE kind = 'b' AND price_per_ping IS NOT NULL GROUP BY ALL),
+r AS (SELECT city, district, year, avg(price_per_ping) AS resale_price, count(*) AS n_resale
+      FROM {_ALL} WHERE kind = 'a' AND price_per_ping IS NOT NULL GROUP BY ALL)
+SELECT p.city, p.district, p.year, presale_price, n_presale, resale_price, n_resale,
+  presale_price / resale_price AS premium
+FROM p JOIN r ON p.city = r.city AND p.district IS NOT DISTINCT FROM r.district AND p.year = r.year
+WHERE resale_price > 0
+"""
+
+# Quarterly mean price per ping per district, its ratio to the previous quarter with data and
+# its index against the district's first quarter with data (= 100).
+DISTRICT_PRICE_INDEX_SQL = f"""
+WITH m AS (SELECT city, district, year, season, avg(price_per_ping) AS mean_price, count(*) AS n
+           FROM {_RESALE} WHERE price_per_ping IS NOT NULL GROUP BY ALL),
+b AS (SELECT city, district, arg_min(mean_price, year * 10 + season) AS base_mean FROM m GROUP BY ALL),
+l AS (SELECT *, lag(mean_price) OVER (PARTITION BY city, district ORDER BY year, season) AS prev FROM m)
+SELECT l.city, l.district, l.year, l.season, l.mean_price, l.n,
+  CASE WHEN prev <> 0 THEN mean_price / prev END AS link,
+  CASE WHEN base_mean <> 0 THEN 100 * mean_price / base_mean END AS price_index
+FROM l JOIN b ON l.city = b.city AND l.district IS NOT DISTINCT FROM b.district
+"""

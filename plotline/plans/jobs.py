@@ -349,6 +349,14 @@ def rent_to_price_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.rent_to_price_ratio(_all_kinds(spark, sf_dir))
 
 
+def new_build_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.new_build_premium(_all_kinds(spark, sf_dir))
+
+
+def district_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.district_price_index(_resale(spark, sf_dir))
+
+
 # ---- audits ---------------------------------------------------------------------------------
 
 def latest_deal_version(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ CASES = [
      ["city", "year", "rank", "district", "mean_price", "n"]),
     ("rent_to_price_ratio", sql.RENT_TO_PRICE_RATIO_SQL,
      ["city", "district", "year", "rent_per_ping", "price_per_ping", "gross_yield"]),
+    ("new_build_premium", sql.NEW_BUILD_PREMIUM_SQL,
+     ["city", "district", "year", "presale_price", "n_presale", "resale_price", "n_resale",
+      "premium"]),
+    ("district_price_index", sql.DISTRICT_PRICE_INDEX_SQL,
+     ["city", "district", "year", "season", "mean_price", "n", "link", "price_index"]),
     ("floor_label_audit", sql.FLOOR_LABEL_AUDIT_SQL, ["floors", "floor_count", "n"]),
     ("district_histogram", sql.DISTRICT_HISTOGRAM_SQL, ["district", "bin", "lower", "upper", "count"]),
     ("quarantine_summary", sql.QUARANTINE_SUMMARY_SQL,
