@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plotline.operators.quantiles import exact_quantiles, trim_between
+from plotline.session import shared_dir
 
 RESIDENTIAL_USE = "住家用"
 TREND_START_YEAR = 2012
@@ -152,3 +153,71 @@ def district_price_index(clean: DataFrame, base: float = 100.0) -> DataFrame:
         F.when(prev != 0, F.col("mean_price") / prev).alias("link"),
         F.when(first != 0, F.lit(base) * F.col("mean_price") / first).alias("price_index"),
     )
+
+
+MIX_CELL = ("building_type", "age_band")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on `keys` with null equal to null (a missing district is still one district)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    on = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, on, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def mix_adjusted_index(clean: DataFrame, cell: tuple[str, ...] = MIX_CELL,
+                       base: float = 100.0) -> DataFrame:
+    """Quarterly price-per-ping index per city and district that holds the sales mix fixed.
+
+    Rows fall into cells by `cell` (building type and age band). Each quarter is linked to
+    the district's previous quarter with priced rows over the cells priced in both quarters:
+    link = sum(n_prev * mean_now) / sum(n_prev * mean_prev), the previous quarter's counts
+    weighting both sides. A quarter with no shared cell keeps the previous index (link null).
+    The index is `base` in the district's first quarter and the running product of the links
+    after it.
+
+    Both sides of the cell join are aggregates of (district, cell, quarter), computed once, so
+    the join and the windows run over a table that grows with quarters and cells, not rows.
+    """
+    keys = ["city", "district", *cell]
+    # The cell table is read three times below; storing it in the checkpoint folder keeps the
+    # cleaning plan to one pass and survives the loss of the executors that computed it.
+    shared_dir(clean.sparkSession)
+    cells = (
+        clean.where(F.col("price_per_ping").isNotNull())
+        .withColumn("q", F.col("year") * 4 + F.col("season") - 1)
+        .groupBy(*keys, "year", "season", "q")
+        .agg(F.avg("price_per_ping").alias("mean_price"), F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    district = Window.partitionBy("city", "district").orderBy("q")
+    quarters = (
+        cells.groupBy("city", "district", "year", "season", "q")
+        .agg(F.count(F.lit(1)).alias("n_cells"))
+        .withColumn("prev_q", F.lag("q").over(district))
+    )
+    now = _join_null_safe(cells, quarters.select("city", "district", "q", "prev_q"),
+                          ["city", "district", "q"], "inner")
+    prev = cells.select(*[F.col(k).alias(f"prev_{k}") for k in keys], F.col("q").alias("matched_q"),
+                        F.col("mean_price").alias("prev_mean"), F.col("n").alias("prev_n"))
+    on = [F.col(k).eqNullSafe(F.col(f"prev_{k}")) for k in keys]
+    matched = (
+        now.join(prev, on + [F.col("prev_q") == F.col("matched_q")])
+        .groupBy("city", "district", "q")
+        .agg(F.count(F.lit(1)).alias("matched_cells"),
+             F.sum(F.col("prev_n") * F.col("mean_price")).alias("num"),
+             F.sum(F.col("prev_n") * F.col("prev_mean")).alias("den"))
+    )
+    link = F.when((F.col("num") > 0) & (F.col("den") > 0), F.col("num") / F.col("den"))
+    linked = (
+        _join_null_safe(quarters, matched, ["city", "district", "q"], "left")
+        .withColumn("link", link)
+        .withColumn("matched_cells", F.coalesce(F.col("matched_cells"), F.lit(0)))
+    )
+    running = district.rowsBetween(Window.unboundedPreceding, 0)
+    log_sum = F.sum(F.coalesce(F.log(F.col("link")), F.lit(0.0))).over(running)
+    return linked.select(
+        "city", "district", "year", "season", "n_cells", "matched_cells", "link",
+        (F.lit(base) * F.exp(log_sum)).alias("price_index"),
+    )

@@ -585,3 +585,29 @@ SELECT l.city, l.district, l.year, l.season, l.mean_price, l.n,
   CASE WHEN base_mean <> 0 THEN 100 * mean_price / base_mean END AS price_index
 FROM l JOIN b ON l.city = b.city AND l.district IS NOT DISTINCT FROM b.district
 """
+
+# Mix-adjusted quarterly index per district: each quarter linked to the district's previous
+# quarter over the (building type, age band) cells priced in both, weighted by the previous
+# counts; no shared cell carries the index; 100 in the first quarter.
+MIX_ADJUSTED_INDEX_SQL = f"""
+WITH c AS (SELECT city, district, building_type, age_band, year, season, year * 4 + season - 1 AS q,
+             avg(price_per_ping) AS mean_price, count(*) AS n
+           FROM {_RESALE} WHERE price_per_ping IS NOT NULL GROUP BY ALL),
+dq AS (SELECT city, district, year, season, q, count(*) AS n_cells,
+         lag(q) OVER (PARTITION BY city, district ORDER BY q) AS prev_q
+       FROM c GROUP BY city, district, year, season, q),
+m AS (SELECT dq.city, dq.district, dq.q, count(*) AS matched_cells,
+        sum(p.n * t.mean_price) AS num, sum(p.n * p.mean_price) AS den
+      FROM dq
+      JOIN c t ON t.city = dq.city AND t.district IS NOT DISTINCT FROM dq.district AND t.q = dq.q
+      JOIN c p ON p.city = dq.city AND p.district IS NOT DISTINCT FROM dq.district AND p.q = dq.prev_q
+        AND p.building_type IS NOT DISTINCT FROM t.building_type AND p.age_band IS NOT DISTINCT FROM t.age_band
+      GROUP BY dq.city, dq.district, dq.q),
+l AS (SELECT dq.*, coalesce(m.matched_cells, 0) AS matched_cells,
+        CASE WHEN num > 0 AND den > 0 THEN num / den END AS link
+      FROM dq LEFT JOIN m ON m.city = dq.city AND m.district IS NOT DISTINCT FROM dq.district AND m.q = dq.q)
+SELECT city, district, year, season, n_cells, matched_cells, link,
+  100 * exp(sum(coalesce(ln(link), 0)) OVER (PARTITION BY city, district ORDER BY q
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS price_index
+FROM l
+"""

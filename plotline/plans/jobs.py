@@ -357,6 +357,10 @@ def district_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.district_price_index(_resale(spark, sf_dir))
 
 
+def mix_adjusted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.mix_adjusted_index(_resale(spark, sf_dir))
+
+
 # ---- audits ---------------------------------------------------------------------------------
 
 def latest_deal_version(spark: SparkSession, sf_dir: str) -> DataFrame:
