@@ -127,3 +127,55 @@ def test_parking_recode(spark):
     out = recode(df, "parking_type", rules, "parking", "p", keep_unlisted=False).collect()
     assert sorted((r.parking_type or "", r.p or "") for r in out) == [
         ("", "無車位"), ("坡道平面", "平面"), ("未知", "")]
+
+
+PRICED = ("city string, district string, building_type string, age_band int, year int, "
+          "season int, price_per_ping double, kind string")
+
+
+def _index_rows(df, *cols):
+    return {(r.district, r.year, r.season): tuple(r[c] for c in cols) for r in df.collect()}
+
+
+def test_mix_adjusted_index_holds_mix_fixed(spark):
+    from plotline.operators.trends import district_price_index, mix_adjusted_index
+    rows = [
+        # 2020 Q1: cell A twice at 100, cell B once at 300.
+        ("X", "D", "A", 0, 2020, 1, 100.0, "a"), ("X", "D", "A", 0, 2020, 1, 100.0, "a"),
+        ("X", "D", "B", 10, 2020, 1, 300.0, "a"),
+        # 2020 Q2: both cells up 10 %, but sales move to the dearer cell B.
+        ("X", "D", "A", 0, 2020, 2, 110.0, "a"),
+        *[("X", "D", "B", 10, 2020, 2, 330.0, "a")] * 4,
+        ("X", "D", "B", 10, 2020, 2, None, "a"),
+        # 2020 Q4 (Q3 has no sale): only cell C, which Q2 lacks; 2021 Q1: cell C up 10 %.
+        ("X", "D", "C", 20, 2020, 4, 500.0, "a"),
+        ("X", "D", "C", 20, 2021, 1, 550.0, "a"),
+        # A district left blank is still one district.
+        ("X", None, "A", 0, 2020, 1, 200.0, "a"), ("X", None, "A", 0, 2020, 2, 220.0, "a"),
+    ]
+    df = spark.createDataFrame(rows, PRICED)
+    got = _index_rows(mix_adjusted_index(df), "matched_cells", "link", "price_index")
+    assert got[("D", 2020, 1)] == (0, None, pytest.approx(100.0))
+    assert got[("D", 2020, 2)] == (2, pytest.approx(1.1), pytest.approx(110.0))
+    assert got[("D", 2020, 4)] == (0, None, pytest.approx(110.0))
+    assert got[("D", 2021, 1)] == (1, pytest.approx(1.1), pytest.approx(121.0))
+    assert got[(None, 2020, 2)] == (1, pytest.approx(1.1), pytest.approx(110.0))
+    plain = _index_rows(district_price_index(df), "mean_price", "price_index")
+    assert plain[("D", 2020, 2)] == (pytest.approx(286.0), pytest.approx(100 * 286.0 / (500 / 3)))
+    assert plain[("D", 2021, 1)] == (pytest.approx(550.0), pytest.approx(100 * 550.0 / (500 / 3)))
+
+
+def test_new_build_premium_needs_both_kinds(spark):
+    from plotline.operators.trends import new_build_premium
+    rows = [
+        ("X", "D", "A", 0, 2020, 1, 150.0, "b"), ("X", "D", "A", 0, 2020, 2, 250.0, "b"),
+        ("X", "D", "A", 0, 2020, 1, 100.0, "a"), ("X", "D", "A", 0, 2020, 3, None, "a"),
+        ("X", "D", "A", 0, 2020, 1, 80.0, "c"),
+        ("X", "E", "A", 0, 2020, 1, 150.0, "b"),
+        ("X", "F", "A", 0, 2020, 1, 0.0, "a"), ("X", "F", "A", 0, 2020, 1, 90.0, "b"),
+    ]
+    got = {(r.district, r.year): r for r in new_build_premium(spark.createDataFrame(rows, PRICED)).collect()}
+    assert set(got) == {("D", 2020)}
+    r = got[("D", 2020)]
+    assert (r.n_presale, r.n_resale) == (2, 1)
+    assert r.premium == pytest.approx(2.0)
