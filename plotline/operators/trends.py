@@ -221,3 +221,18 @@ def mix_adjusted_index(clean: DataFrame, cell: tuple[str, ...] = MIX_CELL,
         "city", "district", "year", "season", "n_cells", "matched_cells", "link",
         (F.lit(base) * F.exp(log_sum)).alias("price_index"),
     )
+
+
+def district_activity(clean: DataFrame) -> DataFrame:
+    """Deals, traded value and the district's share of its city's deals per quarter.
+
+    Every row is a deal (with or without a parsed price); `total_value` sums the parsed total
+    prices. The city totals come from a window over the aggregated (district, quarter) rows,
+    so no second pass over the deals and no join are needed.
+    """
+    g = (
+        clean.groupBy("city", "district", "year", "season")
+        .agg(F.count(F.lit(1)).alias("deals"), F.sum("total_price").alias("total_value"))
+    )
+    city_deals = F.sum("deals").over(Window.partitionBy("city", "year", "season"))
+    return g.withColumn("city_share", F.col("deals") / city_deals)

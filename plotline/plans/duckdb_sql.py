@@ -611,3 +611,12 @@ SELECT city, district, year, season, n_cells, matched_cells, link,
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS price_index
 FROM l
 """
+
+# Resale deals and traded value per district and quarter, with the share of the city's deals.
+DISTRICT_ACTIVITY_SQL = f"""
+WITH d AS (SELECT city, district, year, season, count(*) AS deals, sum(total_price) AS total_value
+           FROM {_RESALE} GROUP BY ALL),
+c AS (SELECT city, year, season, count(*) AS city_deals FROM {_RESALE} GROUP BY ALL)
+SELECT d.city, d.district, d.year, d.season, deals, total_value, deals / city_deals AS city_share
+FROM d JOIN c ON d.city = c.city AND d.year = c.year AND d.season = c.season
+"""

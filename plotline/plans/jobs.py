@@ -361,6 +361,10 @@ def mix_adjusted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.mix_adjusted_index(_resale(spark, sf_dir))
 
 
+def district_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return trends.district_activity(_resale(spark, sf_dir))
+
+
 # ---- audits ---------------------------------------------------------------------------------
 
 def latest_deal_version(spark: SparkSession, sf_dir: str) -> DataFrame:

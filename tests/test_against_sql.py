@@ -90,6 +90,8 @@ CASES = [
      ["city", "district", "year", "season", "mean_price", "n", "link", "price_index"]),
     ("mix_adjusted_index", sql.MIX_ADJUSTED_INDEX_SQL,
      ["city", "district", "year", "season", "n_cells", "matched_cells", "link", "price_index"]),
+    ("district_activity", sql.DISTRICT_ACTIVITY_SQL,
+     ["city", "district", "year", "season", "deals", "total_value", "city_share"]),
     ("floor_label_audit", sql.FLOOR_LABEL_AUDIT_SQL, ["floors", "floor_count", "n"]),
     ("district_histogram", sql.DISTRICT_HISTOGRAM_SQL, ["district", "bin", "lower", "upper", "count"]),
     ("quarantine_summary", sql.QUARANTINE_SUMMARY_SQL,
