@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -85,33 +87,31 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder under the shared folder and read it back.
+
+    This cuts the lineage: later steps read files that every executor sees, so a lost executor
+    costs no recomputation, and the optimizer knows the table's real size when it picks joins.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[int, str]] = set()
 
 
 def ship_package(spark: SparkSession, package) -> None:
     """Make `package` importable in the Python workers (as spark-submit --py-files would).
 
-    The package folder is zipped once per session into the shared folder and added with
-    `addPyFile`. Jobs call this before running Python code (pandas or Arrow functions) on
-    executors.
+    The package folder is zipped once per session on the driver and added with `addPyFile`,
+    which sends it to every executor whatever store the cluster's shared folder is in. Jobs call
+    this before running Python code (pandas or Arrow functions) on executors.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    key = (id(sc), package.__name__)
+    key = (id(spark.sparkContext), package.__name__)
     if key in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
-    base = os.path.dirname(pkg_dir)
-    target = run_dir(spark, f"pyfiles-{package.__name__}") + ".zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as zf:
-        for folder, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(local)
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(package.__file__)))
+    base = os.path.join(tempfile.mkdtemp(prefix="plotline-py-"), package.__name__)
+    spark.sparkContext.addPyFile(shutil.make_archive(base, "zip", parent, package.__name__))
     _SHIPPED.add(key)
