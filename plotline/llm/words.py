@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import plotline
 from plotline.session import ship_package
@@ -78,7 +79,7 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str
     The function runs on the executors; nothing is kept between slices.
     """
     ship_package(df.sparkSession, plotline)
-    fields = [part.strip().split(" ")[0] for part in schema.split(",")]
+    fields = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
