@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.llm.components import components
@@ -36,7 +36,7 @@ from plotline.llm.words import (
     text_key,
     word_hashes,
 )
-from plotline.session import stored
+from plotline.session import read_table, stored
 
 SKETCH = 48
 RUN = 3
@@ -212,3 +212,14 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     key = row_key("doc_id", text_key())
     found = docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, F.col("key") == F.col("wanted"))
     return found.dropDuplicates(["key"]).select("row.*")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each that is kept."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates; `folder` is not read."""
+    return without_near_duplicates(docs)
