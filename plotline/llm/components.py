@@ -28,6 +28,13 @@ def _to_least(links: DataFrame, nodes_above: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has one link at most, and those with a link are no other's root."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionAll(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of `links` (a, b): root is the least node it is linked to.
 
@@ -35,13 +42,10 @@ def components(links: DataFrame) -> DataFrame:
     number of steps grows with the logarithm of the graph's width. Each step is stored, so a lost
     executor does not start the search again. Links to itself and repeated links change nothing.
     """
-    links = stored(links.select("a", "b").where("a != b").distinct(), "links")
-    state = None
+    links = links.select("a", "b").where("a != b")
     while True:
         links = stored(_to_least(_to_least(links, True), False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _is_settled(links):
             break
-        state = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

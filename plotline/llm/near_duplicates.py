@@ -40,7 +40,7 @@ from plotline.session import read_table, stored
 
 SKETCH = 48
 RUN = 3
-ROUNDS = 4
+ROUNDS = 2
 # An estimate so far below the wanted similarity lies five standard errors off.
 ESTIMATE_SLACK = 0.3
 # Fills the sketches of short texts.
@@ -177,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     listed = stored(classes.join(lists.select("set_id").distinct(), "set_id"), "listed-classes")
     sets = stored(shingle_sets(docs, listed, shingle_words), "shingle-sets")
 
-    links, placed = None, lists.withColumn("root", F.col("set_id"))
+    links, groups, placed = None, None, lists.withColumn("root", F.col("set_id"))
     for turn in range(ROUNDS + 1):
         if turn < ROUNDS:
             leader = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root")
@@ -189,6 +189,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             other = rest.select("run", F.col("set_id").alias("set_id_2"), F.col("root").alias("root_2"))
             pairs = rest.join(other, "run").where("root < root_2").select(*_pair("set_id", "set_id_2"))
         found = stored(confirmed_links(pairs.distinct(), listed, sets, percent), "links")
+        if groups is not None and found.isEmpty():
+            continue
         links = found if links is None else links.unionAll(found)
         groups = stored(components(links), "groups")
         placed = lists.join(groups, F.col("set_id") == F.col("node"), "left").select(
