@@ -30,11 +30,11 @@ from plotline.session import read_table, stored
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces of one length that are numbered in one group.
-ROWS_PER_GROUP = 5000
+ROWS_PER_GROUP = 1000
 # Bits of a slot's key that hold a piece's number among those of its length.
 RANK_BITS = 48
 # Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 # Parts the words that are encoded together; white space around it keeps it a token of its own.
 MARK = b"\x01"
 
