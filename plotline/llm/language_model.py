@@ -60,8 +60,9 @@ def _shard(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _probe(hashes: np.ndarray, level: int, i: int, bits) -> np.ndarray:
     """Bit that the i-th probe of a level looks at, in filters of `bits` bits."""
-    step = mixed(hashes + np.uint64(level)) | np.uint64(1)
-    return ((hashes + np.uint64(i) * step) & np.uint64(0xFFFFFFFFFFFF)) % np.asarray(bits, np.uint64)
+    own = hashes * np.uint64(2 * level + 1)
+    step = own >> np.uint64(17) | np.uint64(1)
+    return ((own + np.uint64(i) * step) >> np.uint64(8)) % np.asarray(bits, np.uint64)
 
 
 def _counted(hashes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
