@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import plotline
-from plotline.llm.words import SPREAD, as_bytes, map_texts, mixed, split_words, word_hashes
+from plotline.llm.words import SPREAD, as_bytes, map_texts, mixed, slices, split_words, word_hashes
 from plotline.session import read_table, ship_package, stored
 
 END = b"\n"  # no word is a line break
@@ -95,8 +95,8 @@ def _blocks(docs: DataFrame, n_shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                tokens, ends = token_hashes(as_bytes(batch["text"].slice(start, 256)))
+            for part in slices(batch):
+                tokens, ends = token_hashes(as_bytes(part["text"]))
                 parts.append((tokens, pair_hashes(tokens, ends)))
                 held += len(tokens)
                 if held >= COUNTED_TOKENS:

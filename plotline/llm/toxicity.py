@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotline.llm.words import WordTable, as_bytes, map_texts
+from plotline.llm.words import WordTable, as_bytes, change_rows, map_texts
 from plotline.session import read_table
 
 # Labelled documents that the classifier is trained on, at most.
@@ -287,14 +287,12 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` without the documents whose score reaches the threshold of their language."""
     scorers: list[Scorer] = []
 
-    def keep(batches):
-        for batch in batches:
-            if not scorers:
-                scorers.append(Scorer(model))
-            limits = [model.thresholds.get(x, DEFAULT_THRESHOLD) for x in batch["lang"].to_pylist()]
-            if batch.num_rows:
-                yield batch.filter(pa.array(scorers[0](as_bytes(batch["text"])) < np.array(limits)))
-    return docs.mapInArrow(keep, docs.schema)
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not scorers:
+            scorers.append(Scorer(model))
+        limits = np.array([model.thresholds.get(x, DEFAULT_THRESHOLD) for x in batch["lang"].to_pylist()])
+        return batch.filter(pa.array(scorers[0](as_bytes(batch["text"])) < limits))
+    return change_rows(docs, keep)
 
 
 def _learnt_labels(spark: SparkSession, folder: str) -> DataFrame:

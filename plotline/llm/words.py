@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from plotline.session import ship_package
 
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-# Texts handled between two Arrow outputs; keeps a worker's buffers small next to long texts.
+# Texts handled between two Arrow outputs, and their bytes; keeps a worker's buffers small.
 ROWS_PER_STEP = 256
+BYTES_PER_STEP = 1 << 20
 
 
 class WordTable(dict):
@@ -73,6 +75,26 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Successive parts of a batch with few rows and few bytes of text each, at least one row."""
+    sizes = np.ones(batch.num_rows, np.int64)
+    if "text" in batch.schema.names:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    read = np.append(0, np.cumsum(sizes))
+    start = 0
+    while start < batch.num_rows:
+        end = int(np.searchsorted(read, read[start] + BYTES_PER_STEP, "right")) - 1
+        end = max(min(end, start + ROWS_PER_STEP, batch.num_rows), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def change_rows(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """`df` after `change`, which drops rows or replaces values in small slices of it."""
+    ship_package(df.sparkSession, plotline)
+    return df.mapInArrow(lambda batches: (change(part) for batch in batches for part in slices(batch)), df.schema)
+
+
 def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Run `make` over small slices of `df`, each giving the columns of `schema`.
 
@@ -83,8 +105,8 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_STEP):
-                columns = make(batch.slice(start, ROWS_PER_STEP))
+            for part in slices(batch):
+                columns = make(part)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f]) if not isinstance(
                     columns[f], pa.Array) else columns[f] for f in fields], fields)
 
