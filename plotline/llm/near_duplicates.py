@@ -2,10 +2,10 @@
 
 One hash function orders all shingles; a document's sketch is its lowest `SKETCH` hashes. Equal
 sets of shingles are one class from the start, whatever their number. Inverted lists map runs of
-three successive retained hashes to the classes that hold them: single hashes of a passage that
+five successive retained hashes to the classes that hold them: single hashes of a passage that
 many documents share would make long lists of unlike documents, while documents that are alike
-share whole runs. At a similarity of 0.8 two long documents lack a common run less than once in a
-million pairs; documents of up to `SKETCH` shingles always have one.
+share whole runs. At a similarity of 0.8 two long documents lack a common run about once in a
+million pairs.
 
 Thousands of copies never become all their pairs. In each of `ROUNDS` rounds every list has one
 leader, and the members of other groups are compared with it; links that hold merge groups. In the
@@ -38,8 +38,8 @@ from plotline.llm.words import (
 )
 from plotline.session import read_table, stored
 
-SKETCH = 48
-RUN = 3
+SKETCH = 96
+RUN = 5
 ROUNDS = 2
 # An estimate so far below the wanted similarity lies five standard errors off.
 ESTIMATE_SLACK = 0.3
@@ -92,7 +92,7 @@ def _runs(sketches: np.ndarray, size: int) -> np.ndarray:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """(run, set_id) of every run that more than one class holds.
+    """(run, set_id, n_shingles) of every run that more than one class holds.
 
     Sets of up to five shingles may differ in the middle one, so they are listed by pairs too.
     """
@@ -102,8 +102,8 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
         pairs[sketches[:, 5] != NONE] = 0
         runs = np.concatenate([_runs(sketches, RUN), pairs], axis=1)
         row, place = np.nonzero(runs)
-        return {"run": runs[row, place].view(np.int64), "set_id": batch["set_id"].take(pa.array(row))}
-    listed = map_texts(classes.select("set_id", "sketch"), make, "run long, set_id binary")
+        return {"run": runs[row, place].view(np.int64), **{c: batch[c].take(pa.array(row)) for c in ("set_id", "n_shingles")}}
+    listed = map_texts(classes.select("set_id", "n_shingles", "sketch"), make, "run long, set_id binary, n_shingles long")
     shared = listed.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     return listed.join(shared.select("run"), "run")
 
@@ -186,15 +186,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         else:
             mixed_lists = placed.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
             rest = placed.join(mixed_lists.select("run"), "run")
-            other = rest.select("run", F.col("set_id").alias("set_id_2"), F.col("root").alias("root_2"))
-            pairs = rest.join(other, "run").where("root < root_2").select(*_pair("set_id", "set_id_2"))
+            other = rest.select("run", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "root", "n_shingles")])
+            # sets of too different sizes can't be alike, so they never become a pair
+            alike = 100 * F.least("n_shingles", "n_shingles_2") >= percent * F.greatest("n_shingles", "n_shingles_2")
+            pairs = rest.join(other, "run").where(alike & (F.col("root") < F.col("root_2"))).select(*_pair("set_id", "set_id_2"))
         found = stored(confirmed_links(pairs.distinct(), listed, sets, percent), "links")
         if groups is not None and found.isEmpty():
             continue
         links = found if links is None else links.unionAll(found)
         groups = stored(components(links), "groups")
         placed = lists.join(groups, F.col("set_id") == F.col("node"), "left").select(
-            "run", "set_id", F.coalesce("root", "set_id").alias("root"))
+            "run", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
 
     rows = sketches.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
