@@ -92,6 +92,8 @@ class ToxicityModel:
             for place in range(1, width):
                 left = column + place * FILTERS
                 total += responses[place:place + n, left:left + FILTERS]
+            for place in range(1, width):  # these would reach into the next text
+                total[starts[1:] - place] = -np.inf
             best.append(np.maximum.reduceat(total, starts))
             column += width * FILTERS
         return np.concatenate(best, axis=1)
@@ -184,7 +186,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> ToxicityM
             for width, kernel in zip(WIDTHS, model.kernels):
                 last = n - width + 1
                 total = sum(kernel[o].T @ x[o:last + o].T for o in range(width))
-                ends = np.append(starts[1:], last)
+                ends = np.append(starts[1:] - width + 1, last)
                 best.append(np.array([a + total[:, a:b].argmax(axis=1) for a, b in zip(starts, ends)]))
                 pooled.append(total[np.arange(FILTERS), best[-1]])
             hidden = np.maximum(np.concatenate(pooled, axis=1) + model.bias, 0)
