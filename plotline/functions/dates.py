@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plotline.functions.units import ROC_OFFSET
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def building_age(completed: Column, as_of_year: int) -> Column:
@@ -23,7 +23,7 @@ def building_age(completed: Column, as_of_year: int) -> Column:
 
 def roc_date_quarter(deal_date: Column) -> Column:
     """Quarter index year*4 + (month-1) div 3 of an ROC yyymmdd date; null when invalid."""
-    valid = deal_date.rlike(r"^[0-9]{5,}$")
+    valid = deal_date.rlike(r"^[0-9]{5,}\z")
     head = deal_date.substr(F.lit(1), F.length(deal_date) - 4)
     month = deal_date.substr(F.length(deal_date) - 3, F.lit(2)).try_cast("int")
     year = head.try_cast("int") + ROC_OFFSET

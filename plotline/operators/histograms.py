@@ -17,7 +17,8 @@ def group_histogram(df: DataFrame, measure: str = "building_ping", by: str = "di
     bin counts are combined map-side, so a dominant district is never gathered in one task.
     """
     v = F.col(measure).cast("double")
-    values = df.select(F.col(by).alias("_g"), v.alias("_v")).where(F.col("_v").isNotNull())
+    # inside a struct a missing group joins with itself
+    values = df.select(F.struct(F.col(by).alias("key")).alias("_g"), v.alias("_v")).where(F.col("_v").isNotNull())
     if upper_limit is not None:
         values = values.where(F.col("_v") < F.lit(upper_limit))
     ranges = values.groupBy("_g").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
@@ -36,7 +37,7 @@ def group_histogram(df: DataFrame, measure: str = "building_ping", by: str = "di
     return (
         grid.join(counts, ["_g", "_b"], "left")
         .select(
-            F.col("_g").alias(by),
+            F.col("_g.key").alias(by),
             F.col("_b").alias("bin"),
             (F.col("_lo") + F.col("_b") * width).alias("lower"),
             (F.col("_lo") + (F.col("_b") + 1) * width).alias("upper"),

@@ -3,11 +3,9 @@
 Exact quantiles use linear interpolation between order statistics: with n non-null values
 sorted ascending, q falls at h = (n - 1) q, between x[floor(h)] and x[floor(h) + 1].
 
-The order statistics are found by distributed selection instead of sorting or gathering all
-values: each pass cuts the current value window into buckets at approximate quantiles, counts
-rows per bucket in one aggregation, and keeps only the bucket that holds the wanted rank. When
-the window holds few rows, its distinct values are ranked exactly. Only bucket edges and counts
-reach the driver, never the values themselves.
+Each distinct value is counted once. The counts are dealt out by ranges of values and stored with
+the number of their range. Summing each range shows which one holds a wanted rank, and only there
+are values ranked. Range sums and the wanted values are all that reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,131 +17,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from plotline.session import shared_dir
+from plotline.session import stored
 
-# Rows a value window may hold before it is ranked exactly in one task.
-EXACT_WINDOW_ROWS = 2_000_000
-# Buckets per narrowing pass.
-BUCKETS = 512
 APPROX_ACCURACY = 10_000
 
 
-def _window(values: DataFrame, lo: float | None, hi: float | None) -> DataFrame:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("v") > F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return values.where(cond)
-
-
-def _rank_counted(counted: DataFrame, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based `ranks` from (v, c) value counts few enough to rank in one task."""
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("upto", F.sum("c").over(w))
-    hit_any = F.lit(False)
-    for r in ranks:
-        hit_any = hit_any | ((F.col("upto") - F.col("c") <= F.lit(r)) & (F.col("upto") > F.lit(r)))
-    rows = ranked.where(hit_any).select("v", "c", "upto").collect()
-    out = {}
-    for r in ranks:
-        for row in rows:
-            if row["upto"] - row["c"] <= r < row["upto"]:
-                out[r] = row["v"]
-    return out
-
-
-def _value_counts(values: DataFrame) -> DataFrame:
-    return values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-
-
-def _rank_in_small_window(win: DataFrame, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based `ranks` inside a window small enough to rank in one task."""
-    return _rank_counted(_value_counts(win), ranks)
-
-
-def _order_statistic(values: DataFrame, rank: int, n: int, exact_window_rows: int,
-                     buckets: int) -> float:
-    """Value at 0-based `rank` of the non-null column `v`, by narrowing value windows."""
-    lo, hi, below, size = None, None, 0, n
-    for _ in range(64):
-        win = _window(values, lo, hi)
-        if size <= exact_window_rows:
-            return _rank_in_small_window(win, [rank - below])[rank - below]
-        probs = [i / buckets for i in range(1, buckets)]
-        stats = win.agg(
-            F.percentile_approx("v", probs, APPROX_ACCURACY).alias("cuts"),
-            F.min("v").alias("lo"), F.max("v").alias("hi"),
-        ).first()
-        if stats["lo"] == stats["hi"]:
-            return stats["lo"]
-        cuts = sorted(set(stats["cuts"]))
-        edges = F.array(*[F.lit(float(c)) for c in cuts])
-        bucket = F.size(F.filter(edges, lambda c: c < F.col("v")))
-        counts = {row["b"]: row["c"] for row in
-                  win.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()}
-        acc = below
-        for b in range(len(cuts) + 1):
-            c = counts.get(b, 0)
-            if acc + c > rank:
-                lo = lo if b == 0 else cuts[b - 1]
-                hi = hi if b == len(cuts) else cuts[b]
-                below, size = acc, c
-                break
-            acc += c
-    raise RuntimeError("quantile selection did not converge")
-
-
-def order_statistics(values: DataFrame, ranks: list[int], n: int,
-                     exact_window_rows: int = EXACT_WINDOW_ROWS,
-                     buckets: int = BUCKETS) -> dict[int, float]:
-    """Values at the 0-based `ranks` of the non-null double column `v` holding n rows.
-
-    When the column has at most `exact_window_rows` distinct values (areas and prices repeat
-    heavily), their counts are ranked directly; otherwise value windows are narrowed first.
-    """
-    ranks = sorted(set(ranks))
-    if n <= exact_window_rows:
-        return _rank_in_small_window(values, ranks)
-    counted = _value_counts(values)
-    if counted.limit(exact_window_rows + 1).count() <= exact_window_rows:
-        return _rank_counted(counted, ranks)
-    # Several passes follow: store the value column once in the checkpoint folder so each pass
-    # scans it instead of recomputing the plan that produced it.
-    shared_dir(values.sparkSession)
-    values = values.checkpoint(eager=True)
-    return {r: _order_statistic(values, r, n, exact_window_rows, buckets) for r in ranks}
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    exact_window_rows: int = EXACT_WINDOW_ROWS) -> tuple[list, int]:
-    """Interpolated quantiles of the non-null values of `column`, and their count.
-
-    One pass over `df` stores the per-value counts in the checkpoint folder (values repeat, so
-    this is far smaller than the input); the ranks are then read from that table. Only when the
-    distinct values are too many to rank in one task are value windows narrowed instead.
+def order_statistics(counts: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based `ranks` of a column given as stored (part, v, c).
+
+    `c` is how often the value `v` occurs, and `part` numbers ranges of successive values.
     """
+    sums = counts.groupBy("part").agg(F.sum("c").alias("n"), F.min("v").alias("least")).orderBy("least").collect()
+    wanted, below = [], 0
+    for r in sums:
+        wanted += [(r["part"], rank, rank - below) for rank in set(ranks) if below <= rank < below + r["n"]]
+        below += r["n"]
+    upto = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+    ranked = counts.where(F.col("part").isin([part for part, _, _ in wanted])).withColumn("upto", upto)
+    places = counts.sparkSession.createDataFrame(wanted, "part int, rank long, place long")
+    found = ranked.join(F.broadcast(places), "part").where((F.col("upto") > F.col("place")) & (F.col("upto") - F.col("c") <= F.col("place")))
+    return {r["rank"]: r["v"] for r in found.select("rank", "v").collect()}
+
+
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Stored (part, v, c) of the non-null values of `column`, for `order_statistics`."""
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    shared_dir(df.sparkSession)
-    counted = _value_counts(values).checkpoint(eager=True)
-    stats = counted.agg(F.count(F.lit(1)).alias("m"), F.sum("c").alias("n")).first()
-    n = int(stats["n"] or 0)
+    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    return stored(counted.repartitionByRange("v").withColumn("part", F.spark_partition_id()), "value-counts")
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[list, int]:
+    """Interpolated quantiles of the non-null values of `column`, and their count."""
+    counts = value_counts(df, column)
+    n = int(counts.agg(F.sum("c")).first()[0] or 0)
     if n == 0:
         return [None for _ in probs], 0
-    wanted = []
-    for q in probs:
-        i = math.floor((n - 1) * q)
-        wanted += [i, min(i + 1, n - 1)]
-    if stats["m"] <= exact_window_rows:
-        found = _rank_counted(counted, sorted(set(wanted)))
-    else:
-        found = order_statistics(values, wanted, n, exact_window_rows)
+    lower = [math.floor((n - 1) * q) for q in probs]
+    found = order_statistics(counts, [*lower, *(min(i + 1, n - 1) for i in lower)])
     out = []
-    for q in probs:
-        h = (n - 1) * q
-        i = math.floor(h)
+    for q, i in zip(probs, lower):
         x0, x1 = found[i], found[min(i + 1, n - 1)]
-        out.append(x0 + (h - i) * (x1 - x0))
+        out.append(x0 + ((n - 1) * q - i) * (x1 - x0))
     return out, n
 
 
@@ -160,10 +74,7 @@ def quantile_bounds(spark: SparkSession, df: DataFrame, column: str = "building_
 
 
 def trim_between(df: DataFrame, column: str, lo: float | None, hi: float | None) -> DataFrame:
-    """Rows with lo < column < hi (strict; nulls and missing bounds fail).
-
-    The bounds are literals, so the predicate reaches the Parquet scan.
-    """
+    """Rows with lo < column < hi (strict; nulls and missing bounds fail)."""
     if lo is None or hi is None:
         return df.where(F.lit(False))
     return df.where((F.col(column) > F.lit(lo)) & (F.col(column) < F.lit(hi)))

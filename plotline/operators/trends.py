@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plotline.operators.joins import join_null_safe
 from plotline.operators.quantiles import exact_quantiles, trim_between
 from plotline.session import shared_dir
 
@@ -66,7 +67,7 @@ def yoy_change(clean: DataFrame) -> DataFrame:
     )
     prev = means.select(
         "city", "district", (F.col("year") + 1).alias("year"), F.col("mean_price").alias("prev_mean"))
-    joined = means.join(prev, ["city", "district", "year"], "left")
+    joined = join_null_safe(means, prev, ["city", "district", "year"], "left")
     return joined.select(
         "city", "district", "year", "mean_price", "prev_mean",
         F.when(F.col("prev_mean") != 0,
@@ -158,14 +159,6 @@ def district_price_index(clean: DataFrame, base: float = 100.0) -> DataFrame:
 MIX_CELL = ("building_type", "age_band")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on `keys` with null equal to null (a missing district is still one district)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
-                             for c in right.columns])
-    on = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    return left.join(renamed, on, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def mix_adjusted_index(clean: DataFrame, cell: tuple[str, ...] = MIX_CELL,
                        base: float = 100.0) -> DataFrame:
     """Quarterly price-per-ping index per city and district that holds the sales mix fixed.
@@ -197,7 +190,7 @@ def mix_adjusted_index(clean: DataFrame, cell: tuple[str, ...] = MIX_CELL,
         .agg(F.count(F.lit(1)).alias("n_cells"))
         .withColumn("prev_q", F.lag("q").over(district))
     )
-    now = _join_null_safe(cells, quarters.select("city", "district", "q", "prev_q"),
+    now = join_null_safe(cells, quarters.select("city", "district", "q", "prev_q"),
                           ["city", "district", "q"], "inner")
     prev = cells.select(*[F.col(k).alias(f"prev_{k}") for k in keys], F.col("q").alias("matched_q"),
                         F.col("mean_price").alias("prev_mean"), F.col("n").alias("prev_n"))
@@ -211,7 +204,7 @@ def mix_adjusted_index(clean: DataFrame, cell: tuple[str, ...] = MIX_CELL,
     )
     link = F.when((F.col("num") > 0) & (F.col("den") > 0), F.col("num") / F.col("den"))
     linked = (
-        _join_null_safe(quarters, matched, ["city", "district", "q"], "left")
+        join_null_safe(quarters, matched, ["city", "district", "q"], "left")
         .withColumn("link", link)
         .withColumn("matched_cells", F.coalesce(F.col("matched_cells"), F.lit(0)))
     )

@@ -491,7 +491,7 @@ WITH m AS (SELECT city, district, year, avg(price_per_ping) AS mean_price FROM {
            WHERE price_per_ping IS NOT NULL GROUP BY ALL)
 SELECT a.city, a.district, a.year, a.mean_price, b.mean_price AS prev_mean,
   CASE WHEN b.mean_price <> 0 THEN (a.mean_price - b.mean_price) / b.mean_price END AS pct_change
-FROM m a LEFT JOIN m b ON a.city = b.city AND a.district = b.district AND b.year = a.year - 1
+FROM m a LEFT JOIN m b ON a.city IS NOT DISTINCT FROM b.city AND a.district IS NOT DISTINCT FROM b.district AND b.year = a.year - 1
 """
 
 # Three most expensive districts per city and year.
@@ -527,11 +527,11 @@ r AS (SELECT district,
         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY district),
 c AS (SELECT v.district, least(CAST(floor((x - lo) / ((hi - lo) / 120)) AS INTEGER), 119) AS bin,
-        count(*) AS n FROM v JOIN r USING (district) GROUP BY ALL),
+        count(*) AS n FROM v JOIN r ON v.district IS NOT DISTINCT FROM r.district GROUP BY ALL),
 g AS (SELECT district, lo, hi, unnest(range(120)) AS bin FROM r)
 SELECT g.district, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 120) AS lower,
   lo + (g.bin + 1) * ((hi - lo) / 120) AS upper, coalesce(c.n, 0) AS count
-FROM g LEFT JOIN c ON c.district = g.district AND c.bin = g.bin
+FROM g LEFT JOIN c ON c.district IS NOT DISTINCT FROM g.district AND c.bin = g.bin
 """
 
 # Value counts per district and year, the n of the approximate median.

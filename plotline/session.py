@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="plotline-"))
     return sc.getCheckpointDir()
 
@@ -74,14 +76,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# A scan with so many splits keeps enough cores busy.
+SPREAD_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin `df` over the cluster's cores when its scan yields fewer splits than cores.
 
     A file with few row groups scans in few tasks, and the per-row parsing that follows would
-    then use only those cores. A large input already scans in many splits and is returned
-    unchanged, so this adds no shuffle at scale.
+    then use only those cores. Inputs of `SPREAD_SPLITS` splits or more are returned unchanged, so
+    the most that is ever shuffled here is that many splits.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_SPLITS)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

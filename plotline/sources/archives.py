@@ -49,7 +49,7 @@ _ARROW_SCHEMA = pa.schema([(f.name, pa.string()) for f in UNPACKED_SCHEMA.fields
 def _error_batch(folder: str, name: str, message: str) -> pa.RecordBatch:
     cols = {f.name: [None] for f in UNPACKED_SCHEMA.fields}
     cols["source_path"] = [f"{folder}/{name}"]
-    cols["member_error"] = [message[:200]]
+    cols["member_error"] = [message]
     return pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 
@@ -58,17 +58,20 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = batch.column("folder").to_pylist()
         contents = batch.column("content").to_pylist()
         for folder, content in zip(folders, contents):
+            if not zipfile.is_zipfile(io.BytesIO(content)):
+                yield _error_batch(folder, "", "corrupt: not a ZIP archive")
+                continue
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for info in archive.infolist():
                     if info.is_dir() or not info.filename.lower().endswith(".csv"):
                         continue
                     name = info.filename.rsplit("/", 1)[-1]
                     try:
-                        data = archive.read(info)
-                    except (zipfile.BadZipFile, zlib.error, EOFError) as exc:
-                        yield _error_batch(folder, name, f"corrupt: {exc}")
-                        continue
-                    yield from _member_batches(folder, name, data)
+                        # rows of a member only count if all of it can be read
+                        rows = list(_member_batches(folder, name, archive.read(info)))
+                    except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError) as exc:
+                        rows = [_error_batch(folder, name, f"corrupt: {exc}")]
+                    yield from rows
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:

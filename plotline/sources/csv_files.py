@@ -45,16 +45,14 @@ def present_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> Dat
 
 def _qualified(spark: SparkSession, root: str) -> str:
     """`root` with a URI scheme, as Spark reports file paths."""
-    root = root.rstrip("/")
-    if "://" in root or root.startswith("file:"):
-        return root
-    return "file:" + root
+    path = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def _relative(path: F.Column, root_uri: str) -> F.Column:
     """Path below the root folder, independent of 'file:/x' or 'file:///x' spelling."""
     tail = root_uri.split(":", 1)[1].lstrip("/") if ":" in root_uri else root_uri.lstrip("/")
-    return F.regexp_extract(path, "^[a-z]+:/*" + _regex_escape(tail) + "/(.*)$", 1)
+    return F.regexp_extract(path, "^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + _regex_escape(tail) + "/(.*)$", 1)
 
 
 def _regex_escape(s: str) -> str:

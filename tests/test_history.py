@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import tempfile
 
@@ -96,3 +97,15 @@ def test_resume_skips_finished_quarters(spark, data_root):
     assert _files(os.path.join(paths.table, "kind=a", "year=2011", "season=1")) == done
     want = clean_history(tables, "a")
     assert_same_rows(table, [tuple(r) for r in want.select(*CLEAN_COLUMNS).collect()], CLEAN_COLUMNS)
+
+
+def test_resume_follows_withdrawn_and_reverted_releases(spark, data_root):
+    tables = read_release_tables(spark, sf_dir(data_root, "0.001"))
+    paths = history.HistoryPaths.under(tempfile.mkdtemp(prefix="plotline-resume-"))
+    whole = tables.deal_rows
+    fewer = whole.where(~F.col("source_path").startswith("real_estate1121/"))
+    counts = []
+    for rows in (whole, fewer, whole):
+        now = dataclasses.replace(tables, deal_rows=rows)
+        counts.append(history.resume_history_build(spark, now, paths, "a").count())
+    assert counts[0] == counts[2] > counts[1] > 0

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plotline.operators import histograms, profiles, quantiles, rare_labels, summary
+from plotline.operators import histograms, profiles, quantiles, rare_labels, summary, trends
 from plotline.operators.recode import recode
 
 
@@ -37,16 +37,22 @@ def test_quantile_empty(spark):
     assert (row.p05, row.p95, row.n) == (None, None, 0)
 
 
-def test_narrowing_selection_matches_sort(spark):
-    """The multi-pass selection (forced with a tiny exact window) equals sorting."""
+def test_order_statistics_match_sorting_with_a_dominant_value(spark):
     rng = random.Random(7)
-    values = [float(rng.randint(0, 300)) for _ in range(3000)] + [None] * 5
+    values = [float(rng.randint(0, 3000)) for _ in range(3000)] + [77.0] * 5000 + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    v = df.select(F.col("x").alias("v")).where(F.col("v").isNotNull())
     xs = sorted(x for x in values if x is not None)
-    ranks = [0, 149, 150, 1500, 2849, 2999]
-    got = quantiles.order_statistics(v, ranks, len(xs), exact_window_rows=50, buckets=16)
-    assert got == {r: xs[r] for r in ranks}
+    ranks = [0, 149, 150, 1500, 5600, 7998, 7999]
+    assert quantiles.order_statistics(quantiles.value_counts(df, "x"), ranks) == {r: xs[r] for r in ranks}
+
+
+def test_rows_without_a_district_are_binned_and_compared(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("A", 2.0)], "district string, building_ping double")
+    bins = histograms.group_histogram(df).groupBy("district").agg(F.sum("count").alias("n")).collect()
+    assert {r.district: r.n for r in bins} == {None: 2, "A": 1}
+    sales = spark.createDataFrame([("x", None, 2012, 10.0), ("x", None, 2013, 15.0)], "city string, district string, year int, price_per_ping double")
+    change = {r.year: (r.prev_mean, r.pct_change) for r in trends.yoy_change(sales).collect()}
+    assert change == {2012: (None, None), 2013: (10.0, 0.5)}
 
 
 def test_histogram_edges(spark):
