@@ -2,10 +2,11 @@
 
 One hash function orders all shingles; a document's sketch is its lowest `SKETCH` hashes. Equal
 sets of shingles are one class from the start, whatever their number. Inverted lists map runs of
-five successive retained hashes to the classes that hold them: single hashes of a passage that
+four successive retained hashes to the classes that hold them: single hashes of a passage that
 many documents share would make long lists of unlike documents, while documents that are alike
-share whole runs. At a similarity of 0.8 two long documents lack a common run about once in a
-million pairs.
+share whole runs. Short sets are listed by shorter runs too, so that two sets that are retained
+whole always share a run at a similarity of 0.8. Two longer ones lack it about once in a billion
+pairs.
 
 Thousands of copies never become all their pairs. In each of `ROUNDS` rounds every list has one
 leader, and the members of other groups are compared with it; links that hold merge groups. In the
@@ -39,7 +40,11 @@ from plotline.llm.words import (
 from plotline.session import read_table, stored
 
 SKETCH = 96
-RUN = 5
+RUN = 4
+# Shorter runs, and the most shingles of the sets that need them: if one in five of all shingles of
+# two sets differs, the others still hold a run of four among 16 or more, of three among 6 to 15, and
+# of two among 5.
+SHORT_RUNS = {3: 15, 2: 5}
 ROUNDS = 2
 # An estimate so far below the wanted similarity lies five standard errors off.
 ESTIMATE_SLACK = 0.3
@@ -92,15 +97,14 @@ def _runs(sketches: np.ndarray, size: int) -> np.ndarray:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """(run, set_id, n_shingles) of every run that more than one class holds.
-
-    Sets of up to five shingles may differ in the middle one, so they are listed by pairs too.
-    """
+    """(run, set_id, n_shingles) of every run that more than one class holds."""
     def make(batch: pa.RecordBatch) -> dict:
         sketches = _matrix(batch["sketch"])
-        pairs = _runs(sketches, RUN - 1)
-        pairs[sketches[:, 5] != NONE] = 0
-        runs = np.concatenate([_runs(sketches, RUN), pairs], axis=1)
+        runs = [_runs(sketches, RUN)]
+        for size, most in SHORT_RUNS.items():
+            runs.append(_runs(sketches, size))
+            runs[-1][sketches[:, most] != NONE] = 0
+        runs = np.concatenate(runs, axis=1)
         row, place = np.nonzero(runs)
         return {"run": runs[row, place].view(np.int64), **{c: batch[c].take(pa.array(row)) for c in ("set_id", "n_shingles")}}
     listed = map_texts(classes.select("set_id", "n_shingles", "sketch"), make, "run long, set_id binary, n_shingles long")
