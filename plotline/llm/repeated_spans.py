@@ -1,9 +1,13 @@
-"""Passages that repeat across documents, found by sliding runs of sentences.
+"""Passages that repeat across documents, found by runs of sentences and of words.
 
 A text is cut into sentences, and long sentences every `MOST_WORDS` words. From each sentence on, the
 shortest run of sentences with `LEAST_WORDS` words or more is hashed; so is the run that ends with
-each line. The runs of all documents meet by their hash. Every run but the first of its kind, by
-document id and place, is repeated, and the words that it covers are removed.
+each line. Longer passages may begin and end anywhere: all runs of `PASSAGE_WORDS` words are hashed
+that can have an equal. Equal runs hold the same lowest part of `PART_WORDS` words, so a run whose
+lowest part is found only once is left out.
+
+The runs of all documents meet by their hash. Every run but the first of its kind, by document id
+and place, is repeated, and the words that it covers are removed.
 
 Letters A-Z count as a-z, and any white space parts words. Null texts stay null, empty ones stay
 empty. Rows with the same id and text are treated alike: repeats are judged between different rows.
@@ -19,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from plotline.llm.words import ASCII_LOWER, WordTable, as_bytes, map_texts, mixed, row_key, text_key
+from plotline.llm.words import ASCII_LOWER, WordTable, as_bytes, map_texts, mixed, row_key, split_words, text_key
 from plotline.session import read_table, stored
 
 LEAST_WORDS = 30
 MOST_WORDS = 12
+PASSAGE_WORDS = 50
+PART_WORDS = 25
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -54,6 +60,12 @@ class Powers:
 UP, DOWN = Powers(BASE), Powers(INVERSE)
 
 
+def run_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the runs from each `first` word up to the `last`, which is not in it."""
+    sums = np.append(np.uint64(0), np.cumsum(words * UP(len(words))))
+    return mixed((sums[last] - sums[first]) * DOWN(len(words))[first])
+
+
 def sentence_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and end word of the runs of sentences of a text."""
     lines = [line.split() for line in text.translate(ASCII_LOWER).split(b"\n")]
@@ -73,8 +85,18 @@ def sentence_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first, last = starts[to < len(ends)], ends[to[to < len(ends)]]
     back = np.searchsorted(starts, line_ends - LEAST_WORDS, "right") - 1
     first, last = np.append(first, starts[back[back >= 0]]), np.append(last, line_ends[back >= 0])
-    sums = np.append(np.uint64(0), np.cumsum(words * UP(n)))
-    return mixed((sums[last] - sums[first]) * DOWN(n)[first]), first, last
+    return run_hashes(words, first, last), first, last
+
+
+def lowest_parts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and of the parts of a text, and the place of the lowest part of each run of words."""
+    words = np.array([HASHES[w] for w in split_words(text)], np.uint64)
+    if len(words) < PASSAGE_WORDS:
+        return words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first = np.arange(len(words) - PART_WORDS + 1)
+    parts = run_hashes(words, first, first + PART_WORDS)
+    lowest = np.lib.stride_tricks.sliding_window_view(parts, PASSAGE_WORDS - PART_WORDS + 1).argmin(axis=1)
+    return words, parts, lowest + np.arange(len(lowest))
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
@@ -89,12 +111,36 @@ def document_runs(docs: DataFrame) -> DataFrame:
                      "run long, doc_id long, text_hash long, start int, end int")
 
 
-def without_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """`text` without the words of `spans` and the white space after them; how many words went."""
+def passage_runs(docs: DataFrame) -> DataFrame:
+    """run, doc_id, text_hash, start, end: the runs of `PASSAGE_WORDS` words whose lowest part is found elsewhere too."""
+    def mark(batch: pa.RecordBatch) -> dict:
+        found = [(parts[at := np.unique(lowest)], at) for _, parts, lowest in map(lowest_parts, as_bytes(batch["text"]))]
+        row = np.repeat(np.arange(len(found)), [len(at) for _, at in found])
+        parts, places = map(np.concatenate, zip(*found))
+        return {"part": parts.view(np.int64), "key": batch["key"].take(pa.array(row)), "place": places.astype(np.int32)}
+
+    def make(batch: pa.RecordBatch) -> dict:
+        runs, starts = [], []
+        for text, places in zip(as_bytes(batch["text"]), batch["places"]):
+            words, _, lowest = lowest_parts(text)
+            start = np.flatnonzero(np.isin(lowest, places.values.to_numpy()))
+            runs.append(run_hashes(words, start, start + PASSAGE_WORDS))
+            starts.append(start)
+        row = pa.array(np.repeat(np.arange(len(starts)), [len(x) for x in starts]))
+        start = np.concatenate(starts).astype(np.int32)
+        return {"run": np.concatenate(runs).view(np.int64), "doc_id": batch["doc_id"].take(row), "text_hash": batch["text_hash"].take(row),
+                "start": start, "end": start + np.int32(PASSAGE_WORDS)}
+    rows = docs.select(row_key("doc_id", text_key()).alias("key"), "doc_id", text_key().alias("text_hash"), "text")
+    parts = stored(map_texts(rows.select("key", "text"), mark, "part long, key long, place int"), "passage-parts")
+    shared = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
+    places = parts.join(shared, "part").groupBy("key").agg(F.collect_set("place").alias("places"))
+    return map_texts(rows.join(places, "key").drop("key"), make, "run long, doc_id long, text_hash long, start int, end int")
+
+
+def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
+    """`text` without the words from each of `starts` to its end and the white space after them; how many words went."""
     at = [m.span() for m in WORD.finditer(text)]
-    gone = np.zeros(len(at) + 1, bool)
-    for start, end in spans:
-        gone[start:end] = True
+    gone = np.cumsum(np.bincount(starts, minlength=len(at) + 1) - np.bincount(ends, minlength=len(at) + 1)) > 0
     kept, left = [], 0
     edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0))
     for start, end in zip(edges[::2], edges[1::2]):
@@ -105,7 +151,7 @@ def without_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and n_removed (words) for every row of `docs`."""
-    runs = stored(document_runs(docs), "sentence-runs")
+    runs = stored(document_runs(docs).unionByName(passage_runs(docs)), "runs")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     # equal rows hold the same runs at the same places, so none of them repeats the other
@@ -115,8 +161,8 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, removed = [], []
-        for text, own in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
-            text, n = without_words(text, [(x["start"], x["end"]) for x in own]) if own else (text, 0)
+        for text, own in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"]):
+            text, n = without_words(text, *(x.to_numpy() for x in own.values.flatten())) if own.is_valid else (text, 0)
             texts.append(text)
             removed.append(n)
         return {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.binary()).cast(pa.string()), "n_removed": pa.array(removed, pa.int64())}
