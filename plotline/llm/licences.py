@@ -1,8 +1,8 @@
 """Licence notices in documents, by a classifier of paragraphs that is trained here.
 
-Each line of a text is a paragraph. Its words and pairs of successive words are hashed into sparse
-features of a logistic regression over licence families and an unknown class. The classifier learns
-from the notices below, in several wordings and with noise, and from ordinary lines of the corpus
+Each line of a text is a paragraph. Lines up to one without words are also judged together, in
+overlapping pieces, so that wrapped notices and licence texts are found. The words of a paragraph and pairs of successive words are hashed into sparse features of a logistic regression over licence families and an unknown class. The classifier learns
+from the notices and passages of licence texts below, in several wordings and with noise, and from ordinary lines of the corpus
 for the unknown class. Its probabilities are calibrated on rows that were held back. A prediction
 only counts if enough of a notice's distinctive words are in the paragraph too.
 
@@ -35,6 +35,48 @@ NOTICES = {
     "MIT": ("the MIT License", "the MIT license (MIT)", "the Expat (MIT) licence"),
     "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License, version 2.0", "MPL-2.0"),
 }
+# Passages of licence texts and headers that tell the family without its name, of up to `PIECE_WORDS` / 2 words.
+PASSAGES = {
+    "Apache-2.0": (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to "
+        "reproduce, prepare Derivative Works of"),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    "CC-BY": ("You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License",),
+    "CC-BY-NC": ("You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International "
+                 "Public License",),
+    "CC-BY-SA": ("You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International "
+                 "Public License",),
+    "CC0": (
+        "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright"),
+    "GPL": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of "
+        "the License, or (at your option) any later version",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of "
+        "the License, or (at your option) any later version",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+        "You may copy and distribute verbatim copies of the Program's source code as you receive it, in any medium"),
+    "LGPL": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of "
+        "the License, or (at your option) any later version",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+        "the License, or (at your option) any later version",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License",
+        "You may copy and distribute verbatim copies of the Library's complete source code as you receive it, in any medium"),
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    "MPL": (
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
+        "Covered Software is provided under this License on an \"as is\" basis, without warranty of any kind, either expressed, implied, or statutory"),
+}
+PIECE_WORDS = 80
 FRAMES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This file is subject to the terms of {}.",
           "SPDX-License-Identifier: {}", "This program is free software, distributed under {}.", "You may use this software under {}.",
           "Published under {}. See the LICENSE file for details.", "License: {}")
@@ -48,6 +90,11 @@ RATE = 0.5
 LEAST_PROBABILITY = 0.5
 # Share of a notice's words that its paragraph must hold.
 LEAST_SHARED = 0.7
+# The same for passages, which other licences word alike.
+LEAST_SHARED_PASSAGE = 0.85
+# By family, the distinctive words of each notice or passage and how many of them must be there.
+WANTED = [[(words, share * len(words)) for share, texts in ((LEAST_SHARED, NOTICES[family]), (LEAST_SHARED_PASSAGE, PASSAGES[family]))
+           for text in texts for words in [frozenset(words_of(text.encode())) - {b"the", b"a"}]] for family in NOTICES]
 
 
 def features(words: list[bytes]) -> np.ndarray:
@@ -81,12 +128,17 @@ def fit(plain: list[bytes], seed: int = 1) -> LicenceModel:
     rng = np.random.default_rng(seed)
     lines = [words_of(line) for line in plain]
     some = lambda: (x := lines[int(rng.integers(len(lines)))])[:int(rng.integers(0, 12))] if lines and rng.random() < 0.5 else []
+    plain_words = [word for line in lines for word in line]
     rows, marks = [], []
-    for number, notices in enumerate(NOTICES.values()):
-        for notice in notices:
-            for frame in FRAMES:
-                rows.append([*some(), *words_of(frame.format(notice).encode()), *some()])
-                marks.append(number)
+    for number, family in enumerate(NOTICES):
+        rows += [[*some(), *words_of(frame.format(notice).encode()), *some()] for notice in NOTICES[family] for frame in FRAMES]
+        for passage in map(words_of, map(str.encode, PASSAGES[family])):
+            for _ in range(2 * len(FRAMES)):
+                # a piece can hold up to as many other words as fit into it
+                at, n = int(rng.integers(len(plain_words) + 1)), int(rng.integers(PIECE_WORDS - len(passage) + 1))
+                before = int(rng.integers(n + 1))
+                rows.append([*plain_words[at:at + before], *passage, *plain_words[at + before:at + n]])
+        marks += [number] * (len(rows) - len(marks))
     # frames without a notice, and words like license in ordinary lines, belong to no family
     rows += lines + [[*some(), *words_of(frame.format(word).encode()), *some()] for frame in FRAMES for word in ("", "our terms", "pressure", "contract")]
     marks += [UNKNOWN] * (len(rows) - len(marks))
@@ -116,11 +168,26 @@ def fit(plain: list[bytes], seed: int = 1) -> LicenceModel:
     return model
 
 
-def _confirmed(family: int, words: list[bytes]) -> bool:
-    """Whether a paragraph holds most of the words of one of a family's notices."""
-    there = set(words)
-    notices = (set(words_of(notice.encode())) - {b"the", b"a"} for notice in NOTICES[FAMILIES[family]])
-    return any(len(notice & there) >= LEAST_SHARED * len(notice) for notice in notices)
+def _confirmed(family: int, there: set[bytes]) -> bool:
+    """Whether a paragraph of these words holds most of the words of one of a family's notices or passages."""
+    return any(len(words & there) >= least for words, least in WANTED[family])
+
+
+def _pieces(lines: list[tuple[int, list[bytes]]]) -> list[tuple[int, int, list[bytes]]]:
+    """First line, last line and words of overlapping pieces of successive lines, where they may hold a notice."""
+    pieces, start = [], 0
+    for end in range(1, len(lines) + 1):
+        if end < len(lines) and lines[end][0] == lines[end - 1][0] + 1:
+            continue
+        words = [word for _, line in lines[start:end] for word in line]
+        there = set(words)
+        if (end - start > 1 or len(words) > PIECE_WORDS) and any(_confirmed(k, there) for k in range(UNKNOWN)):
+            owner = [i for i, line in lines[start:end] for _ in line]
+            for at in range(0, max(len(words) - PIECE_WORDS // 2, 1), PIECE_WORDS // 2):
+                piece = words[at:at + PIECE_WORDS]
+                pieces.append((owner[at], owner[at + len(piece) - 1], piece))
+        start = end
+    return pieces
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -129,10 +196,16 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
         notices, sizes = [], []
         for text in as_bytes(batch["text"]):
             lines = [(i, words) for i, line in enumerate(text.split(b"\n")) if (words := words_of(line))]
-            likely = model.probabilities([features(words) for _, words in lines])
+            judged = [(i, i, words) for i, words in lines] + _pieces(lines)
+            likely = model.probabilities([features(words) for *_, words in judged])
             best = likely.argmax(axis=1) if lines else []
-            notices.append([{"paragraph": i, "family": FAMILIES[k], "probability": float(p[k])} for (i, words), k, p in zip(
-                lines, best, likely) if k != UNKNOWN and p[k] >= LEAST_PROBABILITY and _confirmed(k, words)])
+            found = []
+            for place, ((first, last, words), k, p) in enumerate(zip(judged, best, likely)):
+                if k != UNKNOWN and p[k] >= LEAST_PROBABILITY and _confirmed(k, set(words)):
+                    # a piece adds nothing where a line or the piece before it names the family
+                    if place < len(lines) or not any(x == k and a <= last and first <= b for a, b, x, _ in found):
+                        found.append((first, last, k, float(p[k])))
+            notices.append([{"paragraph": i, "family": FAMILIES[k], "probability": p} for i, _, k, p in sorted(found)])
             sizes.append(len(lines))
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64())]))
         return {"doc_id": batch["doc_id"], "n_paragraphs": pa.array(sizes, pa.int64()), "notices": pa.array(notices, kind)}
