@@ -39,7 +39,7 @@ def expected(counts: dict[str, int], ratio: int = 10) -> dict[str, tuple]:
 def made_up_counts(seed: int) -> dict[str, int]:
     """Words of few letters, so that many are near each other, with an accented letter and chains of forms."""
     rng = random.Random(seed)
-    words = {"".join(rng.choices("abcé", k=rng.randint(7, 9))) for _ in range(500)}
+    words = {"".join(rng.choices("abé", k=rng.randint(7, 8))) for _ in range(900)}
     return {word: rng.choice([2, 3, 25, 250, 2500, 40_000]) for word in sorted(words)}
 
 
