@@ -325,6 +325,7 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("found", lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    def count(kind):
+        return F.size(F.filter("found", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("found", lambda x: x.kind.isin(*PATTERNS))
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

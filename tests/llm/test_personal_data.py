@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -68,3 +69,13 @@ def test_documents_with_odd_rows(spark, detector):
     clean = personal.without_personal_data(docs, detector).collect()
     assert [r.text for r in clean][:4] == ["[email], [email]"] * 2 + [None, ""] and clean[4].text.endswith(" [email]") and clean[0].found == "k"
     assert personal.personal_spans(docs.limit(0), personal.train_detector(docs.limit(0))).collect() == []
+
+
+def test_digest_of_documents(spark, tmp_path):
+    texts = {1: "+1 (743) 555-3824 a@b.org 10.0.0.1 4111 1111 1111 1111", 2: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal.scan_documents(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        joined = ",".join(f"{personal.KINDS[kind]}:{a}:{b}" for a, kind, b in spans)
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(kind == k for _, kind, _ in spans) for k in range(4))
+        assert row.base_sha256 == sha256(joined.encode()).hexdigest() and row.spans == joined
