@@ -26,12 +26,14 @@ from plotline.functions.labels import (
     zoning_text,
 )
 from plotline.functions.numerals import chinese_count
-from plotline.functions.dates import building_age, roc_date_quarter
+from plotline.functions.dates import building_age, roc_date, roc_date_quarter
 from plotline.functions.bands import capped_band
+from plotline.functions.text import half_width, stripped, without_white_space
 
 __all__ = [
     "PRICE_SQM_TO_PING", "SQM_TO_PING", "area_to_ping", "building_age", "building_type_label",
-    "capped_band", "chinese_count", "is_decimal_text", "is_integer_text", "null_missing_tokens",
-    "parking_unit_price", "parse_decimal", "parse_integer", "price_per_ping", "roc_date_quarter",
-    "to_gregorian_year", "to_roc_year", "yes_no_flag", "zoning_text",
+    "capped_band", "chinese_count", "half_width", "is_decimal_text", "is_integer_text",
+    "null_missing_tokens", "parking_unit_price", "parse_decimal", "parse_integer", "price_per_ping",
+    "roc_date", "roc_date_quarter", "stripped", "to_gregorian_year", "to_roc_year",
+    "without_white_space", "yes_no_flag", "zoning_text",
 ]

@@ -29,3 +29,11 @@ def roc_date_quarter(deal_date: Column) -> Column:
     year = head.try_cast("int") + ROC_OFFSET
     ok = valid & month.between(1, 12)
     return F.when(ok, year * 4 + F.floor((month - 1) / 3).cast("int"))
+
+
+def roc_date(deal_date: Column) -> Column:
+    """An ROC yyymmdd date of digits as a date; null unless it is a real calendar date."""
+    head = deal_date.substr(F.lit(1), F.length(deal_date) - 4)
+    year = F.when(deal_date.rlike(r"^[0-9]{5,}\z"), head.try_cast("int")) + ROC_OFFSET
+    written = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), deal_date.substr(F.length(deal_date) - 3, F.lit(2)), F.right(deal_date, F.lit(2)))
+    return F.when(year <= 9999, written.try_cast("date"))

@@ -620,3 +620,101 @@ c AS (SELECT city, year, season, count(*) AS city_deals FROM {_RESALE} GROUP BY
 SELECT d.city, d.district, d.year, d.season, deals, total_value, deals / city_deals AS city_share
 FROM d JOIN c ON d.city = c.city AND d.year = c.year AND d.season = c.season
 """
+
+_RELEASED = "year * 4 + season - 1"
+_TRADED = (
+    "CASE WHEN regexp_matches(deal_date, '^[0-9]{5,}$') "
+    "AND CAST(substr(deal_date, length(deal_date) - 3, 2) AS INTEGER) BETWEEN 1 AND 12 "
+    "THEN (CAST(left(deal_date, length(deal_date) - 4) AS INTEGER) + 1911) * 4 "
+    "+ (CAST(substr(deal_date, length(deal_date) - 3, 2) AS INTEGER) - 1) // 3 END")
+
+# Deal count and mean prices of each trade quarter as of each release, from all rows up to then.
+PRICE_REVISIONS_SQL = f"""
+WITH d AS (SELECT serial_no, {_RELEASED} AS released, {_TRADED} AS traded, {_int("total_price")} AS price,
+             {_dec("price_per_sqm")} * 3.30579 AS unit
+           FROM {_KEPT} WHERE kind = 'a'),
+v AS (SELECT * FROM d WHERE serial_no IS NOT NULL AND price IS NOT NULL AND traded IS NOT NULL),
+r AS (SELECT DISTINCT released AS as_of FROM v),
+s AS (SELECT as_of, v.*, row_number() OVER (PARTITION BY as_of, serial_no
+        ORDER BY released DESC, price DESC, unit DESC NULLS LAST, traded DESC) AS newest
+      FROM r JOIN v ON released <= as_of)
+SELECT CAST(as_of // 4 AS INTEGER) AS year, CAST(as_of % 4 + 1 AS INTEGER) AS season, CAST(traded // 4 AS INTEGER) AS trade_year,
+  CAST(traded % 4 + 1 AS INTEGER) AS trade_season, count(*) AS n_deals, avg(price) AS mean_total_price, avg(unit) AS mean_price_per_ping
+FROM s WHERE newest = 1 GROUP BY as_of, traded
+"""
+
+# Each priced resale deal with its comparables of the four quarters before, found deal by deal.
+DEAL_VALUATION_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS id, {_RELEASED} AS released, * FROM {_RESALE} WHERE price_per_ping > 0),
+c AS (SELECT a.id, count(*) AS n, avg(b.price_per_ping) AS expected FROM d a JOIN d b
+      ON a.city = b.city AND a.district = b.district AND a.building_type = b.building_type AND a.age_band = b.age_band
+      AND b.released BETWEEN a.released - 4 AND a.released - 1 AND coalesce(a.serial_no <> b.serial_no, true)
+      GROUP BY a.id)
+SELECT year, season, city, district, building_type, age_band, serial_no, price_per_ping, coalesce(n, 0) AS n_comparables,
+  expected AS expected_price_per_ping, price_per_ping / expected AS price_ratio
+FROM d LEFT JOIN c ON c.id = d.id
+"""
+
+_SPACE = "[\\x{09}-\\x{0D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_WIDE = "".join(map(chr, range(0xFF01, 0xFF5F)))
+_NARROW = "".join(map(chr, range(0x21, 0x7F))).replace("'", "''")
+
+# Successive resales of a property, known by city and settled address.
+REPEAT_SALES_SQL = f"""
+WITH d AS (SELECT city, regexp_replace(translate(address, '{_WIDE}', '{_NARROW}'), '{_SPACE}', '', 'g') AS property,
+             CASE WHEN regexp_matches(deal_date, '^[0-9]{{5,}}$') THEN TRY_CAST(
+               lpad(CAST(CAST(left(deal_date, length(deal_date) - 4) AS INTEGER) + 1911 AS VARCHAR), 4, '0') || '-'
+               || substr(deal_date, length(deal_date) - 3, 2) || '-' || right(deal_date, 2) AS DATE) END AS sold,
+             {_RELEASED} AS released, {_int("total_price")} AS price
+           FROM {_KEPT} WHERE kind = 'a' AND {_dec("coalesce(building_sqm_total, building_sqm)")} > 0),
+s AS (SELECT city, property, sold, arg_max(price, released * 1e15::DECIMAL(38, 0) + price) AS price FROM d
+      WHERE property <> '' AND sold IS NOT NULL AND price > 0 GROUP BY ALL),
+p AS (SELECT *, lag(sold) OVER w AS prev_sold, lag(price) OVER w AS prev_price FROM s WINDOW w AS (PARTITION BY city, property ORDER BY sold))
+SELECT city, property, prev_sold AS prev_date, sold AS sale_date, CAST(sold - prev_sold AS INTEGER) AS days, prev_price, price,
+  price / prev_price AS price_ratio
+FROM p WHERE prev_sold IS NOT NULL
+"""
+
+# Files and rows of every kind, quarter and active city, over a calendar without gaps.
+RELEASE_COVERAGE_SQL = f"""
+WITH f AS (SELECT regexp_extract(source_path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(source_path, '[^/]*$', 0) AS file, readable
+           FROM release_files),
+v AS (SELECT (CAST(regexp_extract(folder, '([0-9]{{2,3}})([1-4])$', 1) AS INTEGER) + 1911) * 4
+        + CAST(regexp_extract(folder, '([0-9]{{2,3}})([1-4])$', 2) AS INTEGER) - 1 AS quarter, file, readable
+      FROM f WHERE starts_with(folder, 'real') AND regexp_matches(folder, '([0-9]{{2,3}})([1-4])$')),
+slots AS (SELECT kind, quarter, code, name FROM (VALUES ('a'), ('b'), ('c')) k(kind),
+          (SELECT unnest(range(min(quarter), max(quarter) + 1)) AS quarter FROM v),
+          (SELECT code, min(name) AS name FROM cities WHERE active GROUP BY code)),
+r AS (SELECT kind, {_RELEASED} AS quarter, city_code, count(*) AS n FROM {_LOADED} GROUP BY ALL),
+c AS (SELECT s.kind, s.quarter, s.code, s.name, count(v.file) AS n_files, count(*) FILTER (WHERE NOT v.readable) AS n_unreadable
+      FROM slots s LEFT JOIN v ON v.quarter = s.quarter AND v.file = s.code || '_lvr_land_' || s.kind || '.csv' GROUP BY ALL)
+SELECT c.kind, CAST(c.quarter // 4 AS INTEGER) AS year, CAST(c.quarter % 4 + 1 AS INTEGER) AS season, code AS city_code, name AS city,
+  n_files, n_unreadable, coalesce(r.n, 0) AS n_rows,
+  CASE WHEN r.n > 0 THEN 'loaded' WHEN n_files > n_unreadable THEN 'empty' WHEN n_files > 0 THEN 'unreadable' ELSE 'missing' END AS status
+FROM c LEFT JOIN r ON r.kind = c.kind AND r.quarter = c.quarter AND r.city_code = c.code
+"""
+
+# Resale deals with each remark reason, and their mean ratio to the normal price of their place and year.
+REMARK_PRICE_EFFECT_SQL = f"""
+WITH m AS (SELECT city, district, year, avg(price_per_ping) AS normal FROM {_RESALE} WHERE price_per_ping > 0 GROUP BY ALL),
+d AS (SELECT row_number() OVER () AS id, city, district, year, {_dec("price_per_sqm")} * 3.30579 AS price, remark
+      FROM {_LOADED} WHERE kind = 'a' AND remark IS NOT NULL),
+r AS (SELECT DISTINCT id, city, district, year, price,
+        regexp_replace(regexp_replace(part, '^{_SPACE}+', ''), '{_SPACE}+$', '') AS reason
+      FROM (SELECT *, unnest(regexp_split_to_array(remark, '[。；]')) AS part FROM d))
+SELECT reason, count(*) AS n_deals, count(CASE WHEN price > 0 THEN price / normal END) AS n_compared,
+  avg(CASE WHEN price > 0 THEN price / normal END) AS mean_ratio
+FROM r LEFT JOIN m ON m.city = r.city AND m.district = r.district AND m.year = r.year
+WHERE reason <> '' GROUP BY reason
+"""
+
+# Rows of the four standing reports and the history rows behind each.
+HISTORY_REPORTS_SQL = f"""
+WITH h AS ({RESALE_HISTORY_SQL}),
+b AS (SELECT quantile_cont(building_ping, 0.05) AS lo, quantile_cont(building_ping, 0.95) AS hi FROM h)
+SELECT 'distinct_values' AS report, (SELECT count(*) FROM ({DISTINCT_VALUES_SQL})) AS n_rows, (SELECT count(*) FROM h) AS n_deals
+UNION ALL SELECT 'segment_summary', count(*), coalesce(sum("count"), 0) FROM ({SEGMENT_SUMMARY_SQL})
+UNION ALL SELECT 'district_trend', (SELECT count(*) FROM ({DISTRICT_TREND_SQL})),
+  (SELECT count(*) FROM h, b WHERE main_use = '住家用' AND building_ping > lo AND building_ping < hi AND year >= 2012)
+UNION ALL SELECT 'district_histogram', count(*), coalesce(sum("count"), 0) FROM ({DISTRICT_HISTOGRAM_SQL})
+"""

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline import functions as fn
-from plotline.operators import audits, histograms, profiles, quantiles, rare_labels, summary, trends
+from plotline.operators import audits, coverage, histograms, profiles, quantiles, rare_labels, remarks, resales, revisions, summary, trends, valuations
 from plotline.operators.cleaning import DEFAULT_AS_OF_YEAR, column_fallback as _fallback
 from plotline.operators.cleaning import clean_transactions as _clean
 from plotline.operators.cleaning import with_measures
 from plotline.operators.quarantine import kept_rows, quarantine_rows as _quarantine
 from plotline.operators.recode import recode
-from plotline.plans import exports, history
+from plotline.plans import exports, history, reports
 from plotline.plans.inputs import clean_history, loaded_rows, read_release_tables
 from plotline.schema import RAW_COLUMNS
 from plotline.session import read_table, run_dir
@@ -365,12 +365,48 @@ def district_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.district_activity(_resale(spark, sf_dir))
 
 
+# ---- deals over time ------------------------------------------------------------------------
+
+def price_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deal count and mean prices of each trade quarter, as of each release."""
+    return revisions.price_revisions(_loaded(spark, sf_dir, "a"))
+
+
+def deal_valuation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each resale deal beside the mean price of similar deals released in the year before it."""
+    return valuations.deal_valuation(_resale(spark, sf_dir))
+
+
+def repeat_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Successive resales of the same property."""
+    return resales.repeat_sales(_loaded(spark, sf_dir, "a"))
+
+
+def remark_price_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per remark reason: how far resale deals with it depart from normal prices."""
+    tables = read_release_tables(spark, sf_dir)
+    return remarks.remark_price_effect(loaded_rows(tables, "a"), clean_history(tables, "a", AS_OF))
+
+
+def history_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the resale history, write the standing reports from it and reconcile them with it."""
+    root = run_dir(spark, "history-reports")
+    history.write_quarters(_resale(spark, sf_dir), f"{root}/clean")
+    return reports.write_history_reports(history.read_clean_table(spark, f"{root}/clean"), f"{root}/reports")
+
+
 # ---- audits ---------------------------------------------------------------------------------
 
 def latest_deal_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.latest_deal_version(_loaded(spark, sf_dir, "a"))
 
 
+def release_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per kind, quarter and city: files listed and unreadable, rows loaded, and what that amounts to."""
+    tables = read_release_tables(spark, sf_dir)
+    return coverage.release_coverage(loaded_rows(tables), tables.release_files, tables.cities)
+
+
 def repeated_row_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.repeated_row_report(read_table(spark, sf_dir, "deal_rows"))
 
@@ -411,5 +447,3 @@ def summary_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = run_dir(spark, "summary-csv")
     exports.write_summary_csv(summary.segment_summary(_resale(spark, sf_dir)), out)
     return exports.read_summary_csv(spark, out)
-
-

@@ -52,6 +52,12 @@ def is_release_folder(path: F.Column) -> F.Column:
     return folder.startswith("real") & folder.rlike(FOLDER_PATTERN)
 
 
+def active_cities(cities: DataFrame) -> DataFrame:
+    """city_code and city of the cities whose files are loaded."""
+    return (cities.where(F.col("active")).groupBy("code").agg(F.min("name").alias("city"))
+            .withColumnRenamed("code", "city_code"))
+
+
 def loadable_files(release_files: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per loadable listed file: source_path, kind, city_code, city, year, season.
 
@@ -70,12 +76,7 @@ def loadable_files(release_files: DataFrame, cities: DataFrame) -> DataFrame:
             season.alias("season"),
         )
     )
-    active = (
-        cities.where(F.col("active"))
-        .groupBy("code").agg(F.min("name").alias("city"))
-        .withColumnRenamed("code", "city_code")
-    )
-    return files.join(active, "city_code", "inner")
+    return files.join(active_cities(cities), "city_code", "inner")
 
 
 def null_tokens_all(raw: DataFrame) -> DataFrame:
@@ -123,13 +124,8 @@ def kind_scan(raw: DataFrame, kind: str = "a") -> DataFrame:
 
 def city_lookup(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """city_code (first letter of the file name) and city for rows of active, listed cities."""
-    active = (
-        cities.where(F.col("active"))
-        .groupBy("code").agg(F.min("name").alias("city"))
-        .withColumnRenamed("code", "city_code")
-    )
     tagged = raw.withColumn("city_code", F.substring(file_of(F.col("source_path")), 1, 1))
-    return tagged.join(broadcast_if_small(active), "city_code", "inner")
+    return tagged.join(broadcast_if_small(active_cities(cities)), "city_code", "inner")
 
 
 def quarter_range_scan(loaded: DataFrame, start: int, end: int) -> DataFrame:

@@ -96,6 +96,17 @@ CASES = [
     ("district_histogram", sql.DISTRICT_HISTOGRAM_SQL, ["district", "bin", "lower", "upper", "count"]),
     ("quarantine_summary", sql.QUARANTINE_SUMMARY_SQL,
      ["kind", "year", "season", "column", "n_rows"]),
+    ("price_revisions", sql.PRICE_REVISIONS_SQL,
+     ["year", "season", "trade_year", "trade_season", "n_deals", "mean_total_price", "mean_price_per_ping"]),
+    ("deal_valuation", sql.DEAL_VALUATION_SQL,
+     ["year", "season", "city", "district", "building_type", "age_band", "serial_no", "price_per_ping",
+      "n_comparables", "expected_price_per_ping", "price_ratio"]),
+    ("repeat_sales", sql.REPEAT_SALES_SQL,
+     ["city", "property", "prev_date", "sale_date", "days", "prev_price", "price", "price_ratio"]),
+    ("release_coverage", sql.RELEASE_COVERAGE_SQL,
+     ["kind", "year", "season", "city_code", "city", "n_files", "n_unreadable", "n_rows", "status"]),
+    ("remark_price_effect", sql.REMARK_PRICE_EFFECT_SQL, ["reason", "n_deals", "n_compared", "mean_ratio"]),
+    ("history_reports", sql.HISTORY_REPORTS_SQL, ["report", "n_rows", "n_deals"]),
     ("header_drift_report", sql.HEADER_DRIFT_REPORT_SQL,
      ["release", "columns", "n_files", "n_bom", "n_reordered"]),
 ]
