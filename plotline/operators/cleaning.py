@@ -27,7 +27,7 @@ from plotline.operators.rare_labels import (
     MATERIAL_THRESHOLD,
     ZONING_THRESHOLD,
     collapse_rare,
-    label_counts,
+    stored_label_counts,
 )
 from plotline.operators.recode import recode
 from plotline.schema import AREA_ALIASES, CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -76,10 +76,11 @@ def clean_transactions(loaded: DataFrame, recode_rules: DataFrame,
     """The clean transaction table (CLEAN_SCHEMA) from loaded rows of any kinds and quarters.
 
     Rare-label counts are taken per (kind, year, season) over the kept rows, so cleaning many
-    quarters together equals cleaning each alone. Repeated rows stay repeated.
+    quarters together equals cleaning each alone. Repeated rows stay repeated. The input is read twice:
+    now for the counts, and for the rows when the result is used.
     """
     kept = kept_rows(loaded).withColumn("zoning_text", zoning_text(F.col("zoning")))
-    counts = label_counts(kept, ["floors"])
+    counts = stored_label_counts(kept, ["floors"])
     df = collapse_rare(kept, counts, "zoning", "zoning_text", "zoning_collapsed", zoning_threshold)
     df = collapse_rare(df, counts, "material", "material", "material_collapsed", material_threshold)
     df = recode(df, "zoning_collapsed", recode_rules, "zoning", "land_type", keep_unlisted=False)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotline.session import broadcast_if_small, stored
+
 
 def group_histogram(df: DataFrame, measure: str = "building_ping", by: str = "district",
                     bins: int = 120, upper_limit: float | None = 2_000_000) -> DataFrame:
@@ -13,8 +15,8 @@ def group_histogram(df: DataFrame, measure: str = "building_ping", by: str = "di
     Values below `upper_limit` (nulls excluded) are binned. A group's range is its least and
     greatest value, widened by 0.5 each way when they are equal. Bins are half-open except the
     last, which includes the maximum. Every bin appears, with count 0 when empty. Ranges come
-    from one aggregation; the per-group range table is joined back (broadcast when small) and
-    bin counts are combined map-side, so a dominant district is never gathered in one task.
+    from one aggregation, which is stored and broadcast after a check of its size; bin counts are
+    combined map-side. So the values of a dominant district are never gathered in one task.
     """
     v = F.col(measure).cast("double")
     # inside a struct a missing group joins with itself
@@ -22,11 +24,11 @@ def group_histogram(df: DataFrame, measure: str = "building_ping", by: str = "di
     if upper_limit is not None:
         values = values.where(F.col("_v") < F.lit(upper_limit))
     ranges = values.groupBy("_g").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    ranges = ranges.select(
+    ranges = broadcast_if_small(stored(ranges.select(
         "_g",
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
-    )
+    ), "ranges"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     binned = values.join(ranges, "_g", "inner").select(
         "_g",

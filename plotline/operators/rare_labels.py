@@ -3,9 +3,9 @@
 Zoning labels seen fewer than 100 times and material spellings seen fewer than 50 times in
 their (kind, year, season) become '特'. The counts come from one aggregation over the kept
 rows (partial aggregation before the shuffle, so a dominant label never lands whole in one
-task). The resulting label table has one row per (quarter, label), and is joined back to
-the transactions; the adaptive planner broadcasts it when small and otherwise plans a
-shuffle join with skew splitting.
+task). The resulting label table has one row per (quarter, label). It is stored once, its size is
+checked, and it is broadcast to the transactions, which stay where they are. A label table too
+large for that meets them in a shuffle join with skew splitting.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plotline.functions import zoning_text
 from plotline.functions.labels import SPECIAL_LABEL
 from plotline.schema import PERIOD_KEYS
+from plotline.session import broadcast_if_small, stored
 
 ZONING_THRESHOLD = 100
 MATERIAL_THRESHOLD = 50
@@ -37,6 +38,11 @@ def label_counts(kept: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
+def stored_label_counts(kept: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """`label_counts`, stored and ready to be joined with the rows several times."""
+    return broadcast_if_small(stored(label_counts(kept, extra), "label-counts"))
+
+
 def category_counts(kept: DataFrame) -> DataFrame:
     """n per (kind, year, season, column, value) for zoning text and raw material, nulls skipped."""
     return label_counts(kept)

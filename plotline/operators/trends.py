@@ -53,9 +53,7 @@ def trend_pivot(trend: DataFrame, names: DataFrame) -> DataFrame:
     """
     values = sorted(r["district"] for r in names.select("district").distinct()
                     .where(F.col("district").isNotNull()).collect())
-    years = trend.select("year").distinct()
-    wide = trend.groupBy("year").pivot("district", values).agg(F.first("mean_value"))
-    return years.join(wide, "year", "left").orderBy("year")
+    return trend.groupBy("year").pivot("district", values).agg(F.first("mean_value")).orderBy("year")
 
 
 def yoy_change(clean: DataFrame) -> DataFrame:

@@ -19,8 +19,11 @@ from plotline.schema import CLEAN_SCHEMA, PERIOD_KEYS, SEGMENT_KEYS, SEGMENT_MEA
 
 
 def write_quarter_json(clean: DataFrame, path: str) -> None:
-    """One JSON-lines folder per kind and quarter; only the quarters written are replaced."""
-    (clean.write.mode("overwrite")
+    """One JSON-lines folder per kind and quarter; only the quarters written are replaced.
+
+    Rows are gathered by quarter first, large quarters in several even parts, so each has few files.
+    """
+    (clean.hint("rebalance", *PERIOD_KEYS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false")
      .partitionBy(*PERIOD_KEYS)
@@ -65,6 +68,8 @@ SUMMARY_SCHEMA = StructType(
 def write_summary_csv(summary: DataFrame, path: str) -> None:
     """The summary as headed CSV without an index column, rows in ascending key order.
 
+    Every part file has its own header line, as readers of a CSV folder expect.
+
     Leading and trailing blanks are kept (the CSV writer trims them by default), since labels
     compare exactly.
     """

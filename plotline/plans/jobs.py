@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline import functions as fn
-from plotline.operators import audits, coverage, histograms, profiles, quantiles, rare_labels, remarks, resales, revisions, summary, trends, valuations
+from plotline.operators import audits, coverage, histograms, price_model as _price_model, profiles, quantiles, rare_labels, remarks, resales, revisions, summary, trends, valuations
 from plotline.operators.cleaning import DEFAULT_AS_OF_YEAR, column_fallback as _fallback
 from plotline.operators.cleaning import clean_transactions as _clean
 from plotline.operators.cleaning import with_measures
@@ -186,7 +186,7 @@ def rare_label_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rare_zoning_collapse(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = _kept(spark, sf_dir).withColumn("zoning_text", fn.zoning_text(F.col("zoning")))
-    counts = rare_labels.category_counts(kept)
+    counts = rare_labels.stored_label_counts(kept)
     out = rare_labels.collapse_rare(kept, counts, "zoning", "zoning_text", "zoning_collapsed",
                                     rare_labels.ZONING_THRESHOLD)
     return out.select(*ID_COLUMNS, "kind", "year", "season", "zoning_text", "zoning_collapsed")
@@ -194,7 +194,7 @@ def rare_zoning_collapse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rare_material_collapse(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = _kept(spark, sf_dir)
-    counts = rare_labels.category_counts(kept)
+    counts = rare_labels.stored_label_counts(kept)
     out = rare_labels.collapse_rare(kept, counts, "material", "material", "material_collapsed",
                                     rare_labels.MATERIAL_THRESHOLD)
     return out.select(*ID_COLUMNS, "kind", "year", "season", "material", "material_collapsed")
@@ -234,7 +234,7 @@ def reload_quarter(spark: SparkSession, sf_dir: str, release: str = "real_estate
     tables = read_release_tables(spark, sf_dir)
     paths = history.HistoryPaths.under(run_dir(spark, "reload"))
     history.build_history(spark, tables, paths, kind, AS_OF)
-    return history.reload_quarter(spark, tables, paths.table, release, kind, AS_OF)
+    return history.reload_quarter(spark, tables, paths, release, kind, AS_OF)
 
 
 def quarantine_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -377,6 +377,11 @@ def deal_valuation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return valuations.deal_valuation(_resale(spark, sf_dir))
 
 
+def price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit and store the price model, and estimate the homes of the latest year with it."""
+    return _price_model.estimate_latest_year(_resale(spark, sf_dir), run_dir(spark, "price-model"))
+
+
 def repeat_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Successive resales of the same property."""
     return resales.repeat_sales(_loaded(spark, sf_dir, "a"))

@@ -10,9 +10,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables (cities, listed files, recode rules) are broadcast only below this row count;
-# above it the join falls back to a shuffle join that the adaptive planner may still convert.
+# Small tables (cities, listed files, recode rules, label counts) are broadcast only up to these sizes;
+# beyond them the join falls back to a shuffle join that the adaptive planner may still convert.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 128 << 20
+# What a value takes in a hash table besides its text.
+BYTES_PER_VALUE = 16
 
 
 # Session settings the cleaning plan relies on. The rare-label collapse joins the kept rows
@@ -60,15 +63,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast when its row count is at most `max_rows`.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows and `max_bytes` bytes.
 
-    Use only on dimension tables that are cheap to count. Larger tables are returned
+    Use only on tables that are cheap to read. Larger tables are returned
     unchanged, so the join plans as a shuffle join instead of risking executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(BYTES_PER_VALUE * len(df.columns)))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

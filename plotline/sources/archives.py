@@ -1,81 +1,112 @@
-"""Quarterly ZIP archives unpacked on the executors.
-
-Each archive `{folder}.zip` holds the CSV files of one release folder. Archives are read as
-binary files, one archive per task (ZIP files cannot be split), and unpacked inside the task
-with `mapInArrow`, which parses each member with pandas and emits bounded Arrow batches. The
-members are bound to columns by header name. A corrupted member is skipped and reported as one
-marker row, so the job goes on and the skipped members can be counted. The unpacked rows are
-staged as Parquet, which cuts the lineage before the rows are loaded and counted.
+"""Quarterly ZIP archives unpacked on the executors, with a ledger of every archive and member.
+
+Each archive `{folder}.zip` holds the CSV files of one release folder. Archives are read as binary
+files, one archive per task at a time (ZIP files cannot be split), and unpacked inside the task with
+`mapInArrow`, which parses the members with pandas in bounded batches and binds them to columns by
+header name. Rows and ledger entries leave in one stream and are staged as Parquet, so archives are
+unpacked once.
+
+Nothing broken stops the job. An archive that can't be opened gives one ledger entry with its error. A
+member whose bytes don't match their checksum, that is encrypted or can't be parsed, gives an entry with
+its error and no rows.
 """
 
 from __future__ import annotations
 
-import io
+import tempfile
 import zipfile
-import zlib
 from collections.abc import Iterator
+from typing import IO
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from plotline.schema import RAW_COLUMNS
 from plotline.sources.csv_files import _qualified, _relative, header_to_columns
 
+# A row of data has a source path; a ledger entry has a release, and a member unless it is an archive's own.
 UNPACKED_SCHEMA = StructType(
-    [StructField("source_path", StringType()), StructField("member_error", StringType())]
-    + [StructField(c, StringType()) for c in RAW_COLUMNS]
+    [StructField("source_path", StringType())] + [StructField(c, StringType()) for c in RAW_COLUMNS]
+    + [StructField(c, StringType()) for c in ("release", "member", "error")] + [StructField("n_rows", LongType())]
 )
 BATCH_ROWS = 50_000
+# Rows of a member are held in memory up to this size, and beyond it in a file of the task.
+SPOOL_BYTES = 64 << 20
+
+_ARROW_SCHEMA = pa.schema([(f.name, pa.int64() if f.name == "n_rows" else pa.string()) for f in UNPACKED_SCHEMA])
+
+
+def _batch(n: int, **columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
 
 
-def _member_batches(folder: str, name: str, data: bytes) -> Iterator[pa.RecordBatch]:
+def _entry(release: str, member: str | None, error: str | None, n_rows: int) -> pa.RecordBatch:
+    return _batch(1, release=[release], member=[member], error=[error], n_rows=[n_rows])
+
+
+def _rows(path: str, file: IO[bytes]) -> Iterator[pa.RecordBatch]:
     import pandas as pd
-    text = io.BytesIO(data)
-    reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False,
-                         encoding="utf-8-sig", chunksize=BATCH_ROWS)
+    try:
+        reader = pd.read_csv(file, dtype=str, keep_default_na=False, na_filter=False, encoding="utf-8-sig", chunksize=BATCH_ROWS)
+    except pd.errors.EmptyDataError:
+        return
     for chunk in reader:
         chunk.columns = header_to_columns(list(chunk.columns))
-        cols = {"source_path": [f"{folder}/{name}"] * len(chunk), "member_error": [None] * len(chunk)}
-        for c in RAW_COLUMNS:
-            cols[c] = chunk[c].tolist() if c in chunk.columns else [None] * len(chunk)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
-
+        yield _batch(len(chunk), source_path=[path] * len(chunk), **{c: chunk[c].tolist() for c in RAW_COLUMNS if c in chunk.columns})
 
-_ARROW_SCHEMA = pa.schema([(f.name, pa.string()) for f in UNPACKED_SCHEMA.fields])
 
+def _member(release: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[pa.RecordBatch]:
+    """The rows of a member, if all of it can be read, and its ledger entry.
 
-def _error_batch(folder: str, name: str, message: str) -> pa.RecordBatch:
-    cols = {f.name: [None] for f in UNPACKED_SCHEMA.fields}
-    cols["source_path"] = [f"{folder}/{name}"]
-    cols["member_error"] = [message]
-    return pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+    Rows wait in a spooled file until the last one is read, so a member may be larger than memory.
+    """
+    name = info.filename.rsplit("/", 1)[-1]
+    n = 0
+    with tempfile.SpooledTemporaryFile(SPOOL_BYTES) as spool:
+        # whatever is wrong with one member, others must load: any error becomes its ledger entry
+        try:
+            with pa.ipc.new_stream(spool, _ARROW_SCHEMA) as held, archive.open(info) as file:
+                for batch in _rows(f"{release}/{name}", file):
+                    held.write_batch(batch)
+                    n += batch.num_rows
+                while file.read(1 << 20):  # the checksum is verified at the end
+                    pass
+        except Exception as exc:
+            yield _entry(release, name, f"{type(exc).__name__}: {exc}", 0)
+            return
+        spool.seek(0)
+        yield from pa.ipc.open_stream(spool)
+    yield _entry(release, name, None, n)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        folders = batch.column("folder").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for folder, content in zip(folders, contents):
-            if not zipfile.is_zipfile(io.BytesIO(content)):
-                yield _error_batch(folder, "", "corrupt: not a ZIP archive")
+        for release, content in zip(batch["release"].to_pylist(), batch["content"]):
+            try:
+                archive = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
+                members = [i for i in archive.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv")]
+            except Exception as exc:
+                yield _entry(release, None, f"{type(exc).__name__}: {exc}", 0)
                 continue
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                        continue
-                    name = info.filename.rsplit("/", 1)[-1]
-                    try:
-                        # rows of a member only count if all of it can be read
-                        rows = list(_member_batches(folder, name, archive.read(info)))
-                    except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, NotImplementedError) as exc:
-                        rows = [_error_batch(folder, name, f"corrupt: {exc}")]
-                    yield from rows
+            with archive:
+                yield _entry(release, None, None, 0)
+                for info in members:
+                    yield from _member(release, archive, info)
+
+
+def _release(path: Column, root_uri: str) -> Column:
+    return F.regexp_replace(_relative(path, root_uri), r"\.zip$", "").alias("release")
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every CSV member of the `*.zip` archives under `root` (marker rows for corrupt ones)."""
+    """Rows and ledger entries of the `*.zip` archives under `root`.
+
+    Scans leave out files without any bytes, so these get their entries from the list of files.
+    """
     import plotline
     from plotline.session import ship_package
 
@@ -87,20 +118,43 @@ def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.zip")
         .load(root)
-        .select(F.regexp_replace(_relative(F.col("path"), root_uri), r"\.zip$", "").alias("folder"),
-                "content")
     )
+    listed = spark.createDataFrame([(unquote(path),) for path in archives.inputFiles()], "path string")
+    empty = listed.select(_release(F.col("path"), root_uri)).join(archives.select(_release(F.col("path"), root_uri)), "release", "left_anti")
+    entries = empty.select(*[F.col("release") if f.name == "release" else F.lit("empty file" if f.name == "error" else None).cast(f.dataType).alias(f.name)
+                             for f in UNPACKED_SCHEMA])
     # Scan tasks pack whole archives (a binary file is never split); each is unpacked in turn.
-    return archives.mapInArrow(_unpack, UNPACKED_SCHEMA)
+    return archives.select(_release(F.col("path"), root_uri), "content").mapInArrow(_unpack, UNPACKED_SCHEMA).union(entries)
 
 
 def ingest_archives(spark: SparkSession, root: str, staging: str) -> tuple[DataFrame, DataFrame]:
-    """Unpack archives under `root` into a Parquet staging table at `staging`.
+    """Unpack archives under `root` into a Parquet table at `staging`.
 
-    Returns (raw rows, skipped members with their error).
+    Returns the raw rows and the ledger: (release, member, error, n_rows), with a null member for the
+    archive itself and a null error for what could be read.
     """
     unpack_archives(spark, root).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(UNPACKED_SCHEMA).parquet(staging)
-    rows = staged.where(F.col("member_error").isNull()).drop("member_error")
-    skipped = staged.where(F.col("member_error").isNotNull()).select("source_path", "member_error")
-    return rows, skipped
+    ledger = staged.where(F.col("release").isNotNull()).select("release", "member", "error", "n_rows")
+    return staged.where(F.col("source_path").isNotNull()).select("source_path", *RAW_COLUMNS), ledger
+
+
+def skipped_files(ledger: DataFrame) -> DataFrame:
+    """Archives (member null) and members that were skipped, each with its error."""
+    return ledger.where(F.col("error").isNotNull()).select("release", "member", "error")
+
+
+def intake_report(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row per archive: its status, its members, those skipped, and the rows of `loaded` from it.
+
+    Counts of members are null for an archive that could not be opened.
+    """
+    own = F.col("member").isNull()
+    archives = ledger.groupBy("release").agg(
+        F.max(own & F.col("error").isNotNull()).alias("broken"), F.count("member").alias("members"),
+        F.count_if(~own & F.col("error").isNotNull()).alias("skipped"))
+    rows = loaded.groupBy(F.regexp_extract("source_path", "^(.*)/[^/]*$", 1).alias("release")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return archives.join(rows, "release", "left").select(
+        "release", F.when(F.col("broken"), "broken").otherwise("loaded").alias("status"),
+        F.when(~F.col("broken"), F.col("members")).alias("n_members"), F.when(~F.col("broken"), F.col("skipped")).alias("n_skipped"),
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

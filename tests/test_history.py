@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from plotline.operators.summary import segment_summary
 from plotline.plans import exports, history
-from plotline.plans.inputs import clean_history, read_release_tables
-from plotline.schema import CLEAN_COLUMNS, SEGMENT_KEYS
+from plotline.plans.inputs import ReleaseTables, clean_history, read_release_tables
+from plotline.schema import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SEGMENT_KEYS
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -34,7 +34,7 @@ def test_build_reload_and_clear(spark, data_root):
 
     other = os.path.join(paths.table, "kind=a", "year=2010", "season=4")
     before = _files(other)
-    history.reload_quarter(spark, tables, paths.table, "real_estate1121", "a")
+    history.reload_quarter(spark, tables, paths, "real_estate1121", "a")
     assert _files(other) == before
     again = history.read_clean_table(spark, paths.table)
     assert_same_rows(again, [tuple(r) for r in want.select(*CLEAN_COLUMNS).collect()], CLEAN_COLUMNS)
@@ -42,7 +42,7 @@ def test_build_reload_and_clear(spark, data_root):
     # a reload whose input has no rows for the quarter empties it
     empty_tables = tables.__class__(tables.deal_rows.where(F.lit(False)), tables.release_files,
                                     tables.cities, tables.recode_rules)
-    history.reload_quarter(spark, empty_tables, paths.table, "real_estate1121", "a")
+    history.reload_quarter(spark, empty_tables, paths, "real_estate1121", "a")
     left = history.read_clean_table(spark, paths.table)
     assert left.where("year = 2023 and season = 1").count() == 0
     assert left.count() == want.where("not (year = 2023 and season = 1)").count()
@@ -99,6 +99,42 @@ def test_resume_skips_finished_quarters(spark, data_root):
     assert_same_rows(table, [tuple(r) for r in want.select(*CLEAN_COLUMNS).collect()], CLEAN_COLUMNS)
 
 
+def _rejected(spark, paths):
+    rows = spark.read.parquet(paths.quarantine).groupBy("year", "season").count().collect()
+    return {(r["year"], r["season"]): r["count"] for r in rows}
+
+
+def test_quarantine_and_report_follow_corrected_releases(spark, tmp_path):
+    """A made-up release with an unparsable price is corrected, and another one is withdrawn."""
+    def tables(prices):
+        rows = [tuple({"source_path": f"{folder}/a_lvr_land_a.csv", "total_price": price, "rooms": "2"}.get(c) for c in ["source_path", *RAW_COLUMNS])
+                for folder, price in prices]
+        listing = spark.createDataFrame([(f"real_estate110{q}/a_lvr_land_a.csv", True) for q in (1, 2)], "source_path string, readable boolean")
+        return ReleaseTables(spark.createDataFrame(rows, RAW_SCHEMA), listing, spark.createDataFrame([("a", "台北市", True)], "code string, name string, active boolean"),
+                             spark.createDataFrame([], "dictionary string, raw_value string, label string"))
+    first = [("real_estate1101", "約100"), ("real_estate1101", "100"), ("real_estate1102", "三")]
+    corrected = [("real_estate1101", "100"), ("real_estate1101", "100"), ("real_estate1102", "三")]
+    for name, build in (("whole", history.build_history), ("resumed", history.resume_history_build)):
+        paths = history.HistoryPaths.under(str(tmp_path / name))
+        assert build(spark, tables(first), paths).count() == 1 and _rejected(spark, paths) == {(2021, 1): 1, (2021, 2): 1}
+        assert build(spark, tables(corrected), paths).count() == 2 and _rejected(spark, paths) == {(2021, 2): 1}
+    assert history.resume_history_build(spark, tables(corrected[:2]), paths).count() == 2 and _rejected(spark, paths) == {}
+    assert [r["season"] for r in spark.read.parquet(paths.report).collect()] == [1]
+    assert history.reload_quarter(spark, tables(first), paths, "real_estate1101").count() == 1 and _rejected(spark, paths) == {(2021, 1): 1}
+
+
+def test_exports_write_few_files_and_leave_other_quarters(spark, data_root):
+    clean = clean_history(read_release_tables(spark, sf_dir(data_root, "0.001")), "a")
+    out = tempfile.mkdtemp(prefix="plotline-json-")
+    exports.write_quarter_json(clean, out)
+    before = {p: t for p, t in _files(out).items() if p.endswith(".json")}
+    quarters = {os.path.dirname(p) for p in before}
+    assert len(before) == len(quarters) > 40
+    exports.write_quarter_json(clean.where("year = 2015 and season = 2"), out)
+    changed = {os.path.dirname(p) for p, t in _files(out).items() if p.endswith(".json") and before.get(p) != t}
+    assert [os.path.relpath(p, out) for p in changed] == ["kind=a/year=2015/season=2"]
+
+
 def test_resume_follows_withdrawn_and_reverted_releases(spark, data_root):
     tables = read_release_tables(spark, sf_dir(data_root, "0.001"))
     paths = history.HistoryPaths.under(tempfile.mkdtemp(prefix="plotline-resume-"))

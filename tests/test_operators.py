@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plotline.operators import histograms, profiles, quantiles, rare_labels, summary, trends
 from plotline.operators.recode import recode
+from tests.conftest import sf_dir
 
 
 def interpolated(values, q):
@@ -185,3 +186,31 @@ def test_new_build_premium_needs_both_kinds(spark):
     r = got[("D", 2020)]
     assert (r.n_presale, r.n_resale) == (2, 1)
     assert r.premium == pytest.approx(2.0)
+
+
+def test_cleaning_leaves_wide_rows_where_they_are(spark, data_root):
+    """Even where Spark may not guess that a table is small, label counts are broadcast."""
+    from plotline.plans.inputs import loaded_rows, read_release_tables
+    from plotline.operators.cleaning import clean_transactions
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = read_release_tables(spark, sf_dir(data_root, "0.001"))
+        plan = clean_transactions(loaded_rows(tables), tables.recode_rules)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("deal_rows.parquet") == 1
+    # only the listing of release files meets the cities in a shuffle
+    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin [city_code") == 1
+
+
+def test_trend_pivot_has_a_column_for_every_district(spark):
+    from plotline.operators.trends import trend_pivot
+
+    trend = spark.createDataFrame([("東區", 2013, 4.0), ("東區", 2012, 3.0), ("西區", 2013, 5.0)], "district string, year int, mean_value double")
+    names = spark.createDataFrame([("東區",), ("西區",), ("南區",), (None,), ("東區",)], "district string")
+    got = trend_pivot(trend, names)
+    assert got.columns == ["year", "南區", "東區", "西區"]
+    assert [tuple(r) for r in got.collect()] == [(2012, None, 3.0, None), (2013, None, 4.0, 5.0)]
+    assert trend_pivot(trend.limit(0), names).count() == 0
