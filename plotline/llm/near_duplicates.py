@@ -11,8 +11,9 @@ pairs.
 Thousands of copies never become all their pairs. In each of `ROUNDS` rounds every list has one
 leader, and the members of other groups are compared with it; links that hold merge groups. In the
 end only members of still different groups that share a list are compared with each other, so
-nothing is left out. Pairs are filtered by the similarity that the sketch of the union estimates,
-and confirmed on the full sets of shingles.
+nothing is left out. Lists carry a short signature of each class, and sets whose signatures differ
+too much never become a pair. Pairs are then filtered by the similarity that the sketch of the union
+estimates, and confirmed on the full sets of shingles.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Rows that share an id are
 told apart by their text. Repeated rows are in one group.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.llm.components import components
@@ -46,6 +47,10 @@ RUN = 4
 # of two among 5.
 SHORT_RUNS = {3: 15, 2: 5}
 ROUNDS = 2
+# Bits of a signature: each tells of the least shingle hash among those with the same last bits.
+SIGNATURE = 256
+# Standard errors by which two signatures may differ more than expected.
+SIGNATURE_SLACK = 6
 # An estimate so far below the wanted similarity lies five standard errors off.
 ESTIMATE_SLACK = 0.3
 # Fills the sketches of short texts.
@@ -67,13 +72,30 @@ def _sketch(values: np.ndarray) -> bytes:
     return np.append(values[:SKETCH], np.full(max(SKETCH - len(values), 0), NONE)).tobytes()
 
 
+def _signature(values: np.ndarray) -> np.ndarray:
+    """`SIGNATURE` bits as whole numbers. A bit differs in half of all cases if its least hash does."""
+    least = np.zeros(SIGNATURE, np.uint64)
+    # the last of repeated places stays, which is the least hash
+    least[values[::-1] % np.uint64(SIGNATURE)] = values[::-1]
+    return np.packbits((least >> np.uint64(40) & np.uint64(1)).astype(bool)).view(np.int64)
+
+
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether sets with the signatures `a` and `b` may have a similarity of `percent`."""
+    apart = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SIGNATURE // 64))
+    share = (1 - percent / 100) / 2
+    return apart <= SIGNATURE * share + SIGNATURE_SLACK * (SIGNATURE * share * (1 - share)) ** 0.5
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     """Sketches of a binary column, one row each."""
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH)
 
 
 def document_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, set_id (null without shingles), sketch."""
+    """doc_id, text_hash, n_shingles, set_id (null without shingles), sketch, signature."""
+    numbers = [f"s{i}" for i in range(SIGNATURE // 64)]
+
     def make(batch: pa.RecordBatch) -> dict:
         sets = [shingles(text, shingle_words) for text in as_bytes(batch["text"])]
         return {
@@ -81,9 +103,10 @@ def document_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array([_set_id(s) for s in sets], pa.binary()),
             "sketch": pa.array([_sketch(s) for s in sets], pa.binary()),
+            "signature": pa.StructArray.from_arrays([pa.array(x) for x in np.array([_signature(s) for s in sets]).T], numbers),
         }
     rows = docs.select("doc_id", text_key().alias("text_hash"), "text")
-    return map_texts(rows, make, "doc_id long, text_hash long, n_shingles long, set_id binary, sketch binary")
+    return map_texts(rows, make, f"doc_id long, text_hash long, n_shingles long, set_id binary, sketch binary, signature struct<{', '.join(f'{x}: bigint' for x in numbers)}>")
 
 
 def _runs(sketches: np.ndarray, size: int) -> np.ndarray:
@@ -175,24 +198,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sketches = stored(document_sketches(docs, shingle_words), "sketches")
     member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     leads = sketches.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "sketch")).alias("x"))
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "sketch", "signature")).alias("x"))
     classes = stored(leads.select("set_id", "x.*"), "classes")
-    lists = stored(inverted_lists(classes), "inverted-lists")
+    lists = stored(inverted_lists(classes).join(classes.select("set_id", "signature"), "set_id"), "inverted-lists")
     listed = stored(classes.join(lists.select("set_id").distinct(), "set_id"), "listed-classes")
     sets = stored(shingle_sets(docs, listed, shingle_words), "shingle-sets")
 
     links, groups, placed = None, None, lists.withColumn("root", F.col("set_id"))
     for turn in range(ROUNDS + 1):
         if turn < ROUNDS:
-            leader = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root")
+            leader = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root", "signature")
             led = placed.join(placed.groupBy("run").agg(F.min(leader).alias("lead")), "run")
-            pairs = led.where("root != lead.root").select(*_pair("set_id", "lead.set_id"))
+            pairs = led.where((F.col("root") != F.col("lead.root")) & _alike("signature", "lead.signature", percent)).select(*_pair("set_id", "lead.set_id"))
         else:
             mixed_lists = placed.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
             rest = placed.join(mixed_lists.select("run"), "run")
-            other = rest.select("run", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "root", "n_shingles")])
+            other = rest.select("run", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "root", "n_shingles", "signature")])
             # sets of too different sizes can't be alike, so they never become a pair
             alike = 100 * F.least("n_shingles", "n_shingles_2") >= percent * F.greatest("n_shingles", "n_shingles_2")
+            alike &= _alike("signature", "signature_2", percent)
             pairs = rest.join(other, "run").where(alike & (F.col("root") < F.col("root_2"))).select(*_pair("set_id", "set_id_2"))
         found = stored(confirmed_links(pairs.distinct(), listed, sets, percent), "links")
         if groups is not None and found.isEmpty():
@@ -200,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         links = found if links is None else links.unionAll(found)
         groups = stored(components(links), "groups")
         placed = lists.join(groups, F.col("set_id") == F.col("node"), "left").select(
-            "run", "set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+            "run", "set_id", "n_shingles", "signature", F.coalesce("root", "set_id").alias("root"))
 
     rows = sketches.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
