@@ -4,7 +4,8 @@ The corpus is counted once. Words keep their exact counts. A pair of successive
 times is put into the filter with each of the levels 1 to 1 + log2(c), so its count is read back,
 to a factor of two, by asking for one level after the other. A pair that never occurred seems to
 occur once in 2 ** -PROBES of all cases. The probability of a word after another is its pair count,
-smoothed by the word's own share of the corpus.
+smoothed by the word's own share of the corpus. Counts are rounded down, and room is left for the pairs
+that only seem to occur, so the probabilities of all words after one add up to 1 at most.
 
 Counts and filter are cut into shards by hash. Every worker gets at most `PART_BYTES` of them at a
 time; if there are more, the texts are read once for each part and what was found is kept with them.
@@ -37,6 +38,8 @@ SHARD_BYTES = 4 << 20
 COUNTED_TOKENS = 2_000_000
 # Counts and filter that a worker holds at a time.
 PART_BYTES = 256 << 20
+FOUND = "doc_id long, text string, counts binary, levels binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # Weight of a word's own share of the corpus against what followed the word before it.
 SMOOTHING = 2000.0
 
@@ -192,15 +195,24 @@ def train_language_model(docs: DataFrame, part_bytes: int = PART_BYTES) -> Langu
     return LanguageModel(shards, n_shards, tokens, vocabulary, [*parts, (start, n_shards)])
 
 
+def chances(tokens: int, vocabulary: int, counts: np.ndarray, before: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Probability of words after others, from the counts of both and the levels of the pairs."""
+    pairs = np.where(levels > 0, np.minimum(2.0 ** (levels - 1.0), np.minimum(counts, before)), 0)
+    # at most so many words seem to follow a word once, though they never did: the mean and four deviations
+    false = vocabulary * 2.0 ** -PROBES
+    false += 4 * false ** 0.5
+    trust = before / (before + false)
+    pairs = np.where(levels == 1, pairs * trust, pairs)
+    return (pairs + SMOOTHING * (counts + 1) / (tokens + vocabulary + 1)) / (before + SMOOTHING + false * trust)
+
+
 def _scores(model_size: tuple[int, int], counts: np.ndarray, levels: np.ndarray, ends: np.ndarray) -> dict:
     """Columns of the texts whose tokens' counts and pair levels are given."""
     tokens, vocabulary = model_size
     share = (counts + 1) / (tokens + vocabulary + 1)
     before = np.roll(counts, 1)
     before[np.append(0, ends[:-1] + 1)] = counts[ends]
-    pairs = np.where(levels > 0, np.minimum(1.5 * 2.0 ** (levels - 1.0), np.minimum(counts, before)), 0)
-    pairs[levels == 1] = np.minimum(1, np.minimum(counts, before))[levels == 1]
-    likely = (pairs + SMOOTHING * share) / (before + SMOOTHING)
+    likely = chances(tokens, vocabulary, counts, before, levels)
     starts = np.append(0, ends[:-1] + 1)
     return {"n_tokens": np.diff(np.append(-1, ends)), "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(np.log10(share), starts), "score": np.add.reduceat(np.log10(likely), starts)}
@@ -227,9 +239,10 @@ def language_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 return {"doc_id": batch["doc_id"], **_scores(size, counts, levels, ends)}
             cut = lambda values: pa.array([x.tobytes() for x in np.split(values, ends[:-1] + 1)], pa.binary())
             return {"doc_id": batch["doc_id"], "text": batch["text"], "counts": cut(counts), "levels": cut(levels)}
-        if last:
-            return map_texts(rows, make, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-        rows = stored(map_texts(rows, make, "doc_id long, text string, counts binary, levels binary"), "found-counts")
+        # stored at once, so that the part can be released before the next one is sent
+        rows = stored(map_texts(rows, make, SCORES if last else FOUND), "scores" if last else "found-counts")
+        shared.destroy()
+    return rows
 
 
 def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
