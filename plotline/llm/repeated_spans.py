@@ -1,16 +1,19 @@
-"""Passages that repeat across documents, found by runs of sentences and of words.
+"""Passages that repeat across documents, found by sliding runs of sentences.
 
-A text is cut into sentences, and long sentences every `MOST_WORDS` words. From each sentence on, the
-shortest run of sentences with `LEAST_WORDS` words or more is hashed; so is the run that ends with
-each line. Longer passages may begin and end anywhere: all runs of `PASSAGE_WORDS` words are hashed
-that can have an equal. Equal runs hold the same lowest part of `PART_WORDS` words, so a run whose
-lowest part is found only once is left out.
+A sentence ends with a full stop, question or exclamation mark or with its line. Longer ones are cut:
+every `MOST_WORDS` successive words hold a cut, after the word of the lowest hash if no sentence ends
+among them. Equal passages are therefore cut alike wherever they begin.
 
-The runs of all documents meet by their hash. Every run but the first of its kind, by document id
-and place, is repeated, and the words that it covers are removed.
+From each sentence on, and back from each sentence end, the shortest run of sentences with
+`LEAST_WORDS` words or more is hashed. The runs of all documents meet by their hash. Every run but
+the first of its kind, by document id and place, is repeated, and the sentences that it covers are
+removed. Where a passage begins or ends inside a sentence, the part of it before its first or after
+its last cut stays.
 
 Letters A-Z count as a-z, and any white space parts words. Null texts stay null, empty ones stay
 empty. Rows with the same id and text are treated alike: repeats are judged between different rows.
+Within one text, a run that overlaps its own first place goes only as far as it is outside of it.
+Very long texts are handled one at a time; columns besides doc_id and text are ignored.
 """
 
 from __future__ import annotations
@@ -23,13 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from plotline.llm.words import ASCII_LOWER, WordTable, as_bytes, map_texts, mixed, row_key, split_words, text_key
+from plotline.llm.words import ASCII_LOWER, WordTable, as_bytes, map_texts, mixed, row_key, text_key
 from plotline.session import read_table, stored
 
 LEAST_WORDS = 30
-MOST_WORDS = 12
-PASSAGE_WORDS = 50
-PART_WORDS = 25
+MOST_WORDS = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -66,6 +67,16 @@ def run_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return mixed((sums[last] - sums[first]) * DOWN(len(words))[first])
 
 
+def sentence_ends(words: np.ndarray, line_ends: np.ndarray) -> np.ndarray:
+    """Where the sentences of a text end, given its word hashes and the ends of its lines."""
+    ends_here = (words & LINE_END).astype(bool)
+    ends_here[line_ends - 1] = True
+    order = np.where(ends_here, np.uint64(0), words)
+    lowest = np.lib.stride_tricks.sliding_window_view(order, MOST_WORDS).argmin(axis=1)
+    ends_here[lowest + np.arange(len(lowest))] = True
+    return np.flatnonzero(ends_here) + 1
+
+
 def sentence_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and end word of the runs of sentences of a text."""
     lines = [line.split() for line in text.translate(ASCII_LOWER).split(b"\n")]
@@ -74,31 +85,17 @@ def sentence_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if n < LEAST_WORDS:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     words = np.fromiter((HASHES[w] for line in lines for w in line), np.uint64, n)
-    line_ends = np.unique(line_ends[line_ends > 0])
-    ends_here = (words & LINE_END).astype(bool)
-    ends_here[line_ends - 1] = True
-    starts = np.append(0, np.flatnonzero(ends_here)[:-1] + 1)
-    place = np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
-    ends = np.flatnonzero(ends_here | (place % MOST_WORDS == MOST_WORDS - 1)) + 1
+    ends = sentence_ends(words, np.unique(line_ends[line_ends > 0]))
     starts = np.append(0, ends[:-1])
-    to = np.searchsorted(ends, starts + LEAST_WORDS)
-    first, last = starts[to < len(ends)], ends[to[to < len(ends)]]
-    back = np.searchsorted(starts, line_ends - LEAST_WORDS, "right") - 1
-    first, last = np.append(first, starts[back[back >= 0]]), np.append(last, line_ends[back >= 0])
+    on = np.searchsorted(ends, starts + LEAST_WORDS)
+    back = np.searchsorted(starts, ends - LEAST_WORDS, "right") - 1
+    sentence = np.arange(len(ends))
+    runs = np.unique(np.append(sentence[on < len(ends)] * len(ends) + on[on < len(ends)],
+                               back[back >= 0] * len(ends) + sentence[back >= 0]))
+    first, last = starts[runs // len(ends)], ends[runs % len(ends)]
     return run_hashes(words, first, last), first, last
 
 
-def lowest_parts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words and of the parts of a text, and the place of the lowest part of each run of words."""
-    words = np.array([HASHES[w] for w in split_words(text)], np.uint64)
-    if len(words) < PASSAGE_WORDS:
-        return words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    first = np.arange(len(words) - PART_WORDS + 1)
-    parts = run_hashes(words, first, first + PART_WORDS)
-    lowest = np.lib.stride_tricks.sliding_window_view(parts, PASSAGE_WORDS - PART_WORDS + 1).argmin(axis=1)
-    return words, parts, lowest + np.arange(len(lowest))
-
-
 def document_runs(docs: DataFrame) -> DataFrame:
     """run, doc_id, text_hash, start, end: the runs of all of `docs`, in words."""
     def make(batch: pa.RecordBatch) -> dict:
@@ -111,32 +108,6 @@ def document_runs(docs: DataFrame) -> DataFrame:
                      "run long, doc_id long, text_hash long, start int, end int")
 
 
-def passage_runs(docs: DataFrame) -> DataFrame:
-    """run, doc_id, text_hash, start, end: the runs of `PASSAGE_WORDS` words whose lowest part is found elsewhere too."""
-    def mark(batch: pa.RecordBatch) -> dict:
-        found = [(parts[at := np.unique(lowest)], at) for _, parts, lowest in map(lowest_parts, as_bytes(batch["text"]))]
-        row = np.repeat(np.arange(len(found)), [len(at) for _, at in found])
-        parts, places = map(np.concatenate, zip(*found))
-        return {"part": parts.view(np.int64), "key": batch["key"].take(pa.array(row)), "place": places.astype(np.int32)}
-
-    def make(batch: pa.RecordBatch) -> dict:
-        runs, starts = [], []
-        for text, places in zip(as_bytes(batch["text"]), batch["places"]):
-            words, _, lowest = lowest_parts(text)
-            start = np.flatnonzero(np.isin(lowest, places.values.to_numpy()))
-            runs.append(run_hashes(words, start, start + PASSAGE_WORDS))
-            starts.append(start)
-        row = pa.array(np.repeat(np.arange(len(starts)), [len(x) for x in starts]))
-        start = np.concatenate(starts).astype(np.int32)
-        return {"run": np.concatenate(runs).view(np.int64), "doc_id": batch["doc_id"].take(row), "text_hash": batch["text_hash"].take(row),
-                "start": start, "end": start + np.int32(PASSAGE_WORDS)}
-    rows = docs.select(row_key("doc_id", text_key()).alias("key"), "doc_id", text_key().alias("text_hash"), "text")
-    parts = stored(map_texts(rows.select("key", "text"), mark, "part long, key long, place int"), "passage-parts")
-    shared = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
-    places = parts.join(shared, "part").groupBy("key").agg(F.collect_set("place").alias("places"))
-    return map_texts(rows.join(places, "key").drop("key"), make, "run long, doc_id long, text_hash long, start int, end int")
-
-
 def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
     """`text` without the words from each of `starts` to its end and the white space after them; how many words went."""
     at = [m.span() for m in WORD.finditer(text)]
@@ -151,11 +122,13 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and n_removed (words) for every row of `docs`."""
-    runs = stored(document_runs(docs).unionByName(passage_runs(docs)), "runs")
+    runs = stored(document_runs(docs), "runs")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     # equal rows hold the same runs at the same places, so none of them repeats the other
-    repeated = runs.join(first, "run").where(place != F.col("first"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    left = F.when(same_row, F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))
+    repeated = runs.join(first, "run").where(place != F.col("first")).select("doc_id", "text_hash", left.alias("start"), "end")
     spans = repeated.groupBy(row_key("doc_id", "text_hash").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.select(row_key("doc_id", text_key()).alias("key"), "doc_id", "text").join(spans, "key", "left")
 
