@@ -9,6 +9,7 @@ which reports how many of the item's words stand in their place.
 Only DataFrame functions are used. Words are runs of letters a-z (A-Z in lower case), digits and
 characters above 127. An item of fewer words than a window is one window; null, empty and wordless
 texts have none and match nothing. Repeated items count once, repeated documents are each judged.
+A very long text costs memory in proportion to its words and to the places where an item may lie.
 """
 
 from __future__ import annotations
@@ -71,9 +72,14 @@ def benchmark_matches(docs: DataFrame, index: DataFrame, items: DataFrame) -> Da
     places = stored(aligned.select("key", "item", "shift"), "aligned-places")
     chosen = docs.select(row_key("doc_id", text_key()).alias("key"), "text").join(
         few_keys(places.select("key").distinct()), "key").dropDuplicates(["key"])
-    found = chosen.select("key", words_of("text").alias("doc_words")).join(places, "key").join(items, "item")
-    same = F.transform("words", lambda word, i: F.when(F.get("doc_words", F.col("shift") + i) == word, "1").otherwise("0"))
-    found = found.select("key", "item_id", "shift", F.array_join(same, "").alias("same"), F.size("words").alias("n_item_words"))
+    # all places of a document stand in one row, so its words are read once however often an item may lie in it
+    placed = places.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("places"))
+
+    def compared(place: Column) -> Column:
+        same = F.transform(place.words, lambda word, i: F.when(F.get("doc_words", place["shift"] + i) == word, "1").otherwise("0"))
+        return F.struct(place.item_id.alias("item_id"), place["shift"].alias("shift"), F.array_join(same, "").alias("same"))
+    found = chosen.select("key", words_of("text").alias("doc_words")).join(placed, "key").select(
+        "key", F.inline(F.transform("places", compared))).withColumn("n_item_words", F.length("same"))
     size = F.least("n_item_words", F.lit(WINDOW))
     whole = F.filter(F.sequence(F.lit(0), F.col("n_item_words") - size),
                      lambda start: F.substring("same", start + 1, size) == F.repeat(F.lit("1"), size))
