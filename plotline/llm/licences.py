@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotline.llm.toxicity import words_of
-from plotline.llm.words import SPREAD, as_bytes, map_texts, mixed, word_hashes
+from plotline.llm.words import SPREAD, as_bytes, map_texts, mixed, sampled_texts, word_hashes
 from plotline.session import read_table
 
 # Usual wordings of licence notices by family.
@@ -216,10 +216,9 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
 def train_licence_model(docs: DataFrame, most: int = PLAIN_LINES) -> LicenceModel:
     """Train with one ordinary line from each of up to `most` documents, chosen by a hash of the text."""
     lines = F.split("text", "\n")
-    line = F.get(lines, F.pmod(F.xxhash64("text", F.lit(2)), F.size(lines)).cast("int"))
-    plain = docs.where("text is not null").select(F.xxhash64("text").alias("h"), F.left(line, F.lit(600)).alias("line"))
-    rows = plain.where(~F.lower("line").rlike("licen[cs]e|copyright|spdx")).orderBy("h", "line").limit(most).collect()
-    return fit([r.line.encode() for r in rows])
+    line = F.left(F.get(lines, F.pmod(F.xxhash64("text", F.lit(2)), F.size(lines)).cast("int")), F.lit(600))
+    plain = F.when(~F.lower(line).rlike("licen[cs]e|copyright|spdx"), line)
+    return fit([line.encode() for line in sampled_texts(docs, plain, most)])
 
 
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:

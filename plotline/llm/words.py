@@ -113,17 +113,22 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str
     return df.mapInArrow(run, schema)
 
 
-def sampled_stretches(docs: DataFrame, most: int, length: int) -> list[str]:
-    """A stretch of `length` characters from each of up to `most` different texts, for training.
+def sampled_texts(docs: DataFrame, part: Column, most: int) -> list[str]:
+    """`part` of each of up to `most` different texts, for training; texts where it is null are left out.
 
     Texts are chosen by their hash. A bound on it, taken from the number of rows, lets few rows through
     on every task, so what reaches the driver doesn't grow with the table.
     """
     share = min(2 * most / max(docs.count(), 1), 1)
+    few = docs.select(F.xxhash64("text").alias("h"), part.alias("part")).where(
+        F.col("part").isNotNull() & (F.col("h") <= int(share * (2**64 - 1)) - 2**63))
+    return [r.part for r in few.groupBy("h").agg(F.min("part").alias("part")).orderBy("h").limit(most).collect()]
+
+
+def sampled_stretches(docs: DataFrame, most: int, length: int) -> list[str]:
+    """A stretch of `length` characters from each of up to `most` different texts, for training."""
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - length, F.lit(1))).cast("int")
-    few = docs.select(F.xxhash64("text").alias("h"), F.substring("text", place + 1, F.lit(length)).alias("stretch")).where(
-        F.col("stretch").isNotNull() & (F.col("h") <= int(share * (2**64 - 1)) - 2**63))
-    return [r.stretch for r in few.groupBy("h").agg(F.min("stretch").alias("stretch")).orderBy("h").limit(most).collect()]
+    return sampled_texts(docs, F.substring("text", place + 1, F.lit(length)), most)
 
 
 def text_key(text: str = "text") -> Column:
