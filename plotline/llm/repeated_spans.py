@@ -7,12 +7,12 @@ among them. Equal passages are therefore cut alike wherever they begin.
 From each sentence on, and back from each sentence end, the shortest run of sentences with
 `LEAST_WORDS` words or more is hashed. The runs of all documents meet by their hash. Every run but
 the first of its kind, by document id and place, is repeated, and the sentences that it covers are
-removed. Where a passage begins or ends inside a sentence, the part of it before its first or after
+removed. Rows without an id, or with one that different texts share, come last, by a hash of their
+text. Where a passage begins or ends inside a sentence, the part of it before its first or after
 its last cut stays.
 
 Letters A-Z count as a-z, and any white space parts words. Null texts stay null, empty ones stay
 empty. Rows with the same id and text are treated alike: repeats are judged between different rows.
-Within one text, a run that overlaps its own first place goes only as far as it is outside of it.
 Very long texts are handled one at a time; columns besides doc_id and text are ignored.
 """
 
@@ -26,15 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from plotline.llm.words import ASCII_LOWER, WordTable, as_bytes, map_texts, mixed, row_key, text_key
+from plotline.llm.words import ASCII_LOWER, WordTable, as_bytes, few_keys, map_texts, mixed, text_key
 from plotline.session import read_table, stored
 
 LEAST_WORDS = 30
-MOST_WORDS = 8
+MOST_WORDS = 12
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LINE_END = np.uint64(1)
+# Added to the order of texts that their id doesn't put in order.
+LAST = 1 << 62
 
 
 def _hash_with_end(word: bytes) -> int:
@@ -96,16 +98,36 @@ def sentence_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return run_hashes(words, first, last), first, last
 
 
+def in_order(docs: DataFrame) -> DataFrame:
+    """order, doc_id and text of `docs`; `order` is the same for equal rows only."""
+    texts = docs.select("doc_id", text_key().alias("text_hash"))
+    shared = texts.where("doc_id is not null").groupBy("doc_id").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+    shared = stored(shared.where("low < high").select(F.col("doc_id").alias("shared_id")), "shared-ids")
+    by_text = F.lit(LAST) + F.shiftrightunsigned(text_key(), 2)
+    return docs.select("doc_id", "text").join(few_keys(shared), F.col("doc_id") == F.col("shared_id"), "left").select(
+        F.when(F.col("shared_id").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(by_text).alias("order"), "doc_id", "text")
+
+
+def text_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end word of the runs of a text, and whether it has the run before.
+
+    Such a run only goes as far as it lies behind its first place.
+    """
+    runs, first, last = sentence_runs(text)
+    _, places, kind = np.unique(runs, return_index=True, return_inverse=True)
+    again = places[kind] != np.arange(len(runs))
+    return runs, np.where(again, np.clip(last[places[kind]], first, last), first), last, again
+
+
 def document_runs(docs: DataFrame) -> DataFrame:
-    """run, doc_id, text_hash, start, end: the runs of all of `docs`, in words."""
+    """run, order, start, end, again: the runs of all of `docs` (order, text), in words."""
     def make(batch: pa.RecordBatch) -> dict:
-        found = [sentence_runs(text) for text in as_bytes(batch["text"])]
+        found = [text_runs(text) for text in as_bytes(batch["text"])]
         row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-        runs, starts, ends = map(np.concatenate, zip(*found))
-        return {"run": runs.view(np.int64), "doc_id": batch["doc_id"].take(pa.array(row)), "text_hash": batch["text_hash"].take(
-            pa.array(row)), "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-    return map_texts(docs.select("doc_id", text_key().alias("text_hash"), "text"), make,
-                     "run long, doc_id long, text_hash long, start int, end int")
+        runs, starts, ends, again = map(np.concatenate, zip(*found))
+        return {"run": runs.view(np.int64), "order": batch["order"].take(pa.array(row)), "start": starts.astype(np.int32),
+                "end": ends.astype(np.int32), "again": again}
+    return map_texts(docs.select("order", "text"), make, "run long, order long, start int, end int, again boolean")
 
 
 def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -122,15 +144,13 @@ def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
 
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and n_removed (words) for every row of `docs`."""
+    docs = in_order(docs)
     runs = stored(document_runs(docs), "runs")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = runs.groupBy("run").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
     # equal rows hold the same runs at the same places, so none of them repeats the other
-    same_row = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    left = F.when(same_row, F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))
-    repeated = runs.join(first, "run").where(place != F.col("first")).select("doc_id", "text_hash", left.alias("start"), "end")
-    spans = repeated.groupBy(row_key("doc_id", "text_hash").alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(row_key("doc_id", text_key()).alias("key"), "doc_id", "text").join(spans, "key", "left")
+    repeated = runs.join(first, "run").where("(again or order > first) and start < end")
+    spans = repeated.groupBy("order").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    rows = docs.join(spans, "order", "left")
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, removed = [], []
