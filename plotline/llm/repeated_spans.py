@@ -120,14 +120,14 @@ def text_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
-    """run, order, start, end, again: the runs of all of `docs` (order, text), in words."""
+    """run, order, start, n_words, again: the runs of all of `docs` (order, text)."""
     def make(batch: pa.RecordBatch) -> dict:
         found = [text_runs(text) for text in as_bytes(batch["text"])]
         row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
         runs, starts, ends, again = map(np.concatenate, zip(*found))
         return {"run": runs.view(np.int64), "order": batch["order"].take(pa.array(row)), "start": starts.astype(np.int32),
-                "end": ends.astype(np.int32), "again": again}
-    return map_texts(docs.select("order", "text"), make, "run long, order long, start int, end int, again boolean")
+                "n_words": (ends - starts).astype(np.int32), "again": again}
+    return map_texts(docs.select("order", "text"), make, "run long, order long, start int, n_words int, again boolean")
 
 
 def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
@@ -148,14 +148,16 @@ def without_repeated_spans(docs: DataFrame) -> DataFrame:
     runs = stored(document_runs(docs), "runs")
     first = runs.groupBy("run").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
     # equal rows hold the same runs at the same places, so none of them repeats the other
-    repeated = runs.join(first, "run").where("(again or order > first) and start < end")
-    spans = repeated.groupBy("order").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    repeated = runs.join(first, "run").where("(again or order > first) and n_words > 0")
+    # one number holds the first word and the end of a span
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("n_words")
+    spans = repeated.groupBy("order").agg(F.collect_set(span).alias("spans"))
     rows = docs.join(spans, "order", "left")
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts, removed = [], []
         for text, own in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"]):
-            text, n = without_words(text, *(x.to_numpy() for x in own.values.flatten())) if own.is_valid else (text, 0)
+            text, n = without_words(text, *np.divmod(own.values.to_numpy(), 1 << 32)) if own.is_valid else (text, 0)
             texts.append(text)
             removed.append(n)
         return {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.binary()).cast(pa.string()), "n_removed": pa.array(removed, pa.int64())}
