@@ -9,11 +9,16 @@ whole always share a run at a similarity of 0.8. Two longer ones lack it about o
 pairs.
 
 Thousands of copies never become all their pairs. In each of `ROUNDS` rounds every list has one
-leader, and the members of other groups are compared with it; links that hold merge groups. In the
-end only members of still different groups that share a list are compared with each other, so
-nothing is left out. Lists carry a short signature of each class, and sets whose signatures differ
-too much never become a pair. Pairs are then filtered by the similarity that the sketch of the union
-estimates, and confirmed on the full sets of shingles.
+leader, and the members of other groups are compared with it; links that hold merge groups. Lists
+carry a short signature of each class, and sets whose signatures differ too much never become a pair.
+Pairs are then filtered by the similarity that the sketch of the union estimates, and confirmed on
+the full sets of shingles.
+
+In the end members of still different groups that share a list are compared with each other, so
+nothing is left out. A large group has many members that nearly reach the wanted similarity, and each
+of them must be held against all others. So sets are dealt into blocks of few megabytes, two blocks
+meet where a list has members in both, and a task counts overlaps by the lists of its own sets. Only
+links leave it, never candidates.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Rows that share an id are
 told apart by their text. Repeated rows are in one group.
@@ -21,11 +26,14 @@ told apart by their text. Repeated rows are in one group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import plotline
 from plotline.llm.components import components
 from plotline.llm.words import (
     as_bytes,
@@ -38,7 +46,7 @@ from plotline.llm.words import (
     text_key,
     word_hashes,
 )
-from plotline.session import read_table, stored
+from plotline.session import read_table, ship_package, stored
 
 SKETCH = 96
 RUN = 4
@@ -53,6 +61,10 @@ SIGNATURE = 256
 SIGNATURE_SLACK = 6
 # An estimate so far below the wanted similarity lies five standard errors off.
 ESTIMATE_SLACK = 0.3
+# Bytes of shingle hashes in a block of sets.
+BLOCK_BYTES = 2 << 20
+# Blocks of one list that are held in one row.
+BLOCKS_PER_ROW = 256
 # Fills the sketches of short texts.
 NONE = np.uint64(2**64 - 1)
 
@@ -183,6 +195,71 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, perce
     return map_texts(likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), confirm, "a binary, b binary")
 
 
+def _overlaps(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function of i that counts the values which set i shares with every set."""
+    first = np.append(0, np.cumsum([len(s) for s in sets]))
+    _, listed, sizes = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), np.diff(first))[np.argsort(listed, kind="stable")]
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+
+    def count(i: int) -> np.ndarray:
+        own = listed[first[i]:first[i + 1]]
+        return np.bincount(np.concatenate([holders[a:b] for a, b in zip(starts[own], ends[own])]), minlength=len(sets))
+    return count
+
+
+def _links_within(sets: list[np.ndarray], roots: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places (i, j) of alike sets with different roots; one link from a set to each other root is enough."""
+    # members of the largest group are only ever the second of a pair
+    order = np.argsort(roots == np.bincount(roots).argmax(), kind="stable")
+    sets, roots = [sets[i] for i in order], roots[order]
+    sizes = np.array([len(s) for s in sets])
+    retained, shared = _overlaps([s[:SKETCH] for s in sets]), _overlaps(sets)
+    links = []
+    for i in np.flatnonzero(roots != roots[-1]):
+        # the union's sketch holds no more shared values than both sketches do
+        likely = retained(i) >= (percent / 100 - ESTIMATE_SLACK) * np.minimum(SKETCH, np.maximum(sizes, sizes[i]))
+        likely &= (roots != roots[i]) & (np.arange(len(sets)) > i)
+        if likely.any():
+            both = shared(i)
+            alike = np.flatnonzero(likely & (100 * both >= percent * (sizes + sizes[i] - both)))
+            links += [(order[i], order[alike[j]]) for j in np.unique(roots[alike], return_index=True)[1]]
+    return links
+
+
+def links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of different groups that share a list, enough to merge all groups that are linked.
+
+    `placed` has the members of lists (run, set_id, root, n_shingles).
+    """
+    def blocks(rows: DataFrame) -> int:
+        return 8 * (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_BYTES + 1
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids = rows["set_id"].combine_chunks()
+        found = _links_within([np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()],
+                              np.unique(rows["root"].to_pylist(), return_inverse=True)[1], percent)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    ship_package(placed.sparkSession, plotline)
+    several = placed.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+    rest = stored(placed.join(several.select("run"), "run").select("run", "set_id", "root", "n_shingles"), "mixed-lists")
+    block = F.pmod(F.xxhash64("set_id"), F.lit(blocks(rest.select("set_id", "n_shingles").distinct())))
+    rest = rest.withColumn("block", block)
+    others = rest.select("run", "block").distinct().groupBy("run", F.floor(F.col("block") / BLOCKS_PER_ROW).alias("part")).agg(
+        F.sort_array(F.collect_list("block")).alias("others"))
+    # lists of one large group have members in the same blocks, so few different rows remain
+    meetings = rest.join(others, "run").select("set_id", "root", "n_shingles", "block", "others").distinct().withColumn(
+        "other", F.explode("others"))
+    meetings = stored(meetings.select("set_id", "root", "n_shingles", F.least("block", "other").alias("x"),
+                                      F.greatest("block", "other").alias("y")).distinct(), "block-pairs")
+    task = F.pmod(F.xxhash64("x", "y"), F.lit(blocks(meetings))).alias("task")
+    return meetings.select(task, "set_id", "root").distinct().join(sets, "set_id").groupBy("task").applyInArrow(
+        compare, "a binary, b binary")
+
+
 def _pair(x, y) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -210,15 +287,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             leader = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root", "signature")
             led = placed.join(placed.groupBy("run").agg(F.min(leader).alias("lead")), "run")
             pairs = led.where((F.col("root") != F.col("lead.root")) & _alike("signature", "lead.signature", percent)).select(*_pair("set_id", "lead.set_id"))
+            found = stored(confirmed_links(pairs.distinct(), listed, sets, percent), "links")
         else:
-            mixed_lists = placed.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-            rest = placed.join(mixed_lists.select("run"), "run")
-            other = rest.select("run", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "root", "n_shingles", "signature")])
-            # sets of too different sizes can't be alike, so they never become a pair
-            alike = 100 * F.least("n_shingles", "n_shingles_2") >= percent * F.greatest("n_shingles", "n_shingles_2")
-            alike &= _alike("signature", "signature_2", percent)
-            pairs = rest.join(other, "run").where(alike & (F.col("root") < F.col("root_2"))).select(*_pair("set_id", "set_id_2"))
-        found = stored(confirmed_links(pairs.distinct(), listed, sets, percent), "links")
+            found = stored(links_between_groups(placed, sets, percent), "links")
         if groups is not None and found.isEmpty():
             continue
         links = found if links is None else links.unionAll(found)
