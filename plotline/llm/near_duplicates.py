@@ -8,17 +8,16 @@ share whole runs. Short sets are listed by shorter runs too, so that two sets th
 whole always share a run at a similarity of 0.8. Two longer ones lack it about once in a billion
 pairs.
 
-Thousands of copies never become all their pairs. In each of `ROUNDS` rounds every list has one
-leader, and the members of other groups are compared with it; links that hold merge groups. Lists
-carry a short signature of each class, and sets whose signatures differ too much never become a pair.
-Pairs are then filtered by the similarity that the sketch of the union estimates, and confirmed on
-the full sets of shingles.
-
-In the end members of still different groups that share a list are compared with each other, so
-nothing is left out. A large group has many members that nearly reach the wanted similarity, and each
-of them must be held against all others. So sets are dealt into blocks of few megabytes, two blocks
-meet where a list has members in both, and a task counts overlaps by the lists of its own sets. Only
-links leave it, never candidates.
+Thousands of copies never become all their pairs. First every list has one leader,
+which meets the other members; links that hold merge groups. Lists carry a short
+signature of each class, and sets whose signatures differ too much don't meet. Then members of
+still different groups that share a list meet, so nothing is left out. A large group has many members
+that nearly reach the wanted similarity, and each of them must be held against all others: sets are
+dealt into blocks of few megabytes, and two blocks meet where a list has members in both.
+
+A task holds the sets of a meeting and counts shared values by inverted lists of its own, first those
+of the sketches. They bound what the sketch of the union can estimate, which filters; the full sets
+confirm. Only links leave a task, never candidates.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Rows that share an id are
 told apart by their text. Repeated rows are in one group.
@@ -54,7 +53,6 @@ RUN = 4
 # two sets differs, the others still hold a run of four among 16 or more, of three among 6 to 15, and
 # of two among 5.
 SHORT_RUNS = {3: 15, 2: 5}
-ROUNDS = 2
 # Bits of a signature: each tells of the least shingle hash among those with the same last bits.
 SIGNATURE = 256
 # Standard errors by which two signatures may differ more than expected.
@@ -160,41 +158,6 @@ def shingle_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> Dat
         F.any_value("shingles").alias("shingles"))
 
 
-def _estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Similarity by the union's sketch: the part of its lowest hashes that both sides hold."""
-    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
-    new = np.ones(both.shape, bool)
-    new[:, 1:] = both[:, 1:] != both[:, :-1]
-    within = (np.cumsum(new, axis=1) <= SKETCH) & (both != NONE)
-    return (within & ~new).sum(axis=1) / np.maximum((within & new).sum(axis=1), 1)
-
-
-def confirmed_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes with 100 * shared shingles >= percent * all their shingles."""
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*[F.col(c).alias(name if c == "set_id" else f"{c}_{name}") for c in df.columns])
-
-    def estimate(batch: pa.RecordBatch) -> dict:
-        near = _estimates(_matrix(batch["sketch_a"]), _matrix(batch["sketch_b"])) >= percent / 100 - ESTIMATE_SLACK
-        kept = batch.filter(pa.array(near))
-        return {"a": kept["a"], "b": kept["b"]}
-
-    def confirm(batch: pa.RecordBatch) -> dict:
-        keep = []
-        for x, y in zip(batch["shingles_a"].to_pylist(), batch["shingles_b"].to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= percent * (len(x) + len(y) - both))
-        kept = batch.filter(pa.array(keep, pa.bool_()))
-        return {"a": kept["a"], "b": kept["b"]}
-
-    sized = classes.select("set_id", "n_shingles", "sketch")
-    close = pairs.join(side(sized, "a"), "a").join(side(sized, "b"), "b").where(
-        100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-    likely = map_texts(close, estimate, "a binary, b binary")
-    return map_texts(likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), confirm, "a binary, b binary")
-
-
 def _overlaps(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
     """A function of i that counts the values which set i shares with every set."""
     first = np.append(0, np.cumsum([len(s) for s in sets]))
@@ -209,33 +172,68 @@ def _overlaps(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
     return count
 
 
-def _links_within(sets: list[np.ndarray], roots: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Places (i, j) of alike sets with different roots; one link from a set to each other root is enough."""
+def _links_within(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places (i, j) of alike sets in different groups; each link merges two groups, so later ones skip their pairs."""
     # members of the largest group are only ever the second of a pair
-    order = np.argsort(roots == np.bincount(roots).argmax(), kind="stable")
-    sets, roots = [sets[i] for i in order], roots[order]
+    order = np.argsort(groups == np.bincount(groups).argmax(), kind="stable")
+    sets, groups = [sets[i] for i in order], groups[order]
     sizes = np.array([len(s) for s in sets])
     retained, shared = _overlaps([s[:SKETCH] for s in sets]), _overlaps(sets)
     links = []
-    for i in np.flatnonzero(roots != roots[-1]):
-        # the union's sketch holds no more shared values than both sketches do
-        likely = retained(i) >= (percent / 100 - ESTIMATE_SLACK) * np.minimum(SKETCH, np.maximum(sizes, sizes[i]))
-        likely &= (roots != roots[i]) & (np.arange(len(sets)) > i)
+    for i in range(len(sets)):
+        likely = groups != groups[i]
+        likely[:i] = False
+        if likely.any():
+            # the union's sketch holds no more shared values than both sketches do
+            likely &= retained(i) >= (percent / 100 - ESTIMATE_SLACK) * np.minimum(SKETCH, np.maximum(sizes, sizes[i]))
         if likely.any():
             both = shared(i)
             alike = np.flatnonzero(likely & (100 * both >= percent * (sizes + sizes[i] - both)))
-            links += [(order[i], order[alike[j]]) for j in np.unique(roots[alike], return_index=True)[1]]
+            merged, places = np.unique(groups[alike], return_index=True)
+            links += [(order[i], order[j]) for j in alike[places]]
+            groups[np.isin(groups, merged)] = groups[i]
     return links
 
 
-def links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets of different groups that share a list, enough to merge all groups that are linked.
+def _blocks(rows: DataFrame) -> int:
+    """Number of blocks that the shingles of `rows` fill."""
+    return 8 * (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_BYTES + 1
+
 
-    `placed` has the members of lists (run, set_id, root, n_shingles).
+def meetings_with_leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Each list's leader and the members that may be like it; (x, y) names a meeting.
+
+    `lists` has run, set_id, root, n_shingles and signature. A leader with many members meets them in
+    several parts.
     """
-    def blocks(rows: DataFrame) -> int:
-        return 8 * (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_BYTES + 1
+    leader = F.struct(F.xxhash64("set_id").alias("order"), "set_id", "root", "n_shingles", "signature")
+    led = lists.join(lists.groupBy("run").agg(F.min(leader).alias("lead")), "run").where(
+        (F.col("set_id") != F.col("lead.set_id")) & _alike("signature", "lead.signature", percent)
+        & (100 * F.least("n_shingles", "lead.n_shingles") >= percent * F.greatest("n_shingles", "lead.n_shingles")))
+    led = stored(led.select("set_id", "root", "n_shingles", "lead.order", F.struct(
+        "lead.set_id", "lead.root", "lead.n_shingles").alias("lead")).distinct(), "led-members")
+    large = led.groupBy("order").agg(F.floor(8 * F.sum("n_shingles") / BLOCK_BYTES + 1).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
+    dealt = led.join(large, "order", "left").select(F.col("order").alias("x"), part.alias("y"), "set_id", "root", "n_shingles", "lead")
+    return dealt.drop("lead").unionAll(dealt.select("x", "y", "lead.*").distinct())
+
+
+def meetings_of_all(lists: DataFrame) -> DataFrame:
+    """All members of lists that hold several groups; blocks (x, y) meet if a list has members in both."""
+    several = lists.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+    rest = stored(lists.join(several.select("run"), "run").select("run", "set_id", "root", "n_shingles"), "mixed-lists")
+    blocks = _blocks(rest.select("set_id", "n_shingles").distinct())
+    rest = rest.withColumn("block", F.pmod(F.xxhash64("set_id"), F.lit(blocks)))
+    others = rest.select("run", "block").distinct().groupBy("run", F.floor(F.col("block") / BLOCKS_PER_ROW).alias("part")).agg(
+        F.sort_array(F.collect_list("block")).alias("others"))
+    # lists of one large group have members in the same blocks, so few different rows remain
+    met = rest.join(others, "run").select("set_id", "root", "n_shingles", "block", "others").distinct()
+    met = met.withColumn("other", F.explode("others"))
+    return met.select(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "set_id", "root", "n_shingles").distinct()
+
 
+def confirmed_links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of different groups that meet, enough to merge all groups that are linked."""
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["set_id"].combine_chunks()
         found = _links_within([np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()],
@@ -243,27 +241,13 @@ def links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> Da
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
 
-    ship_package(placed.sparkSession, plotline)
-    several = placed.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    rest = stored(placed.join(several.select("run"), "run").select("run", "set_id", "root", "n_shingles"), "mixed-lists")
-    block = F.pmod(F.xxhash64("set_id"), F.lit(blocks(rest.select("set_id", "n_shingles").distinct())))
-    rest = rest.withColumn("block", block)
-    others = rest.select("run", "block").distinct().groupBy("run", F.floor(F.col("block") / BLOCKS_PER_ROW).alias("part")).agg(
-        F.sort_array(F.collect_list("block")).alias("others"))
-    # lists of one large group have members in the same blocks, so few different rows remain
-    meetings = rest.join(others, "run").select("set_id", "root", "n_shingles", "block", "others").distinct().withColumn(
-        "other", F.explode("others"))
-    meetings = stored(meetings.select("set_id", "root", "n_shingles", F.least("block", "other").alias("x"),
-                                      F.greatest("block", "other").alias("y")).distinct(), "block-pairs")
-    task = F.pmod(F.xxhash64("x", "y"), F.lit(blocks(meetings))).alias("task")
+    ship_package(meetings.sparkSession, plotline)
+    meetings = stored(meetings, "meetings")
+    task = F.pmod(F.xxhash64("x", "y"), F.lit(_blocks(meetings))).alias("task")
     return meetings.select(task, "set_id", "root").distinct().join(sets, "set_id").groupBy("task").applyInArrow(
         compare, "a binary, b binary")
 
 
-def _pair(x, y) -> list:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document of `docs` (doc_id, text): its group and whether it leads the group.
 
@@ -282,14 +266,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = stored(shingle_sets(docs, listed, shingle_words), "shingle-sets")
 
     links, groups, placed = None, None, lists.withColumn("root", F.col("set_id"))
-    for turn in range(ROUNDS + 1):
-        if turn < ROUNDS:
-            leader = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root", "signature")
-            led = placed.join(placed.groupBy("run").agg(F.min(leader).alias("lead")), "run")
-            pairs = led.where((F.col("root") != F.col("lead.root")) & _alike("signature", "lead.signature", percent)).select(*_pair("set_id", "lead.set_id"))
-            found = stored(confirmed_links(pairs.distinct(), listed, sets, percent), "links")
-        else:
-            found = stored(links_between_groups(placed, sets, percent), "links")
+    for meetings in (lambda lists: meetings_with_leaders(lists, percent), meetings_of_all):
+        found = stored(confirmed_links(meetings(placed), sets, percent), "links")
         if groups is not None and found.isEmpty():
             continue
         links = found if links is None else links.unionAll(found)
