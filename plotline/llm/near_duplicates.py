@@ -13,7 +13,7 @@ which meets the other members; links that hold merge groups. Lists carry a short
 signature of each class, and sets whose signatures differ too much don't meet. Then members of
 still different groups that share a list meet, so nothing is left out. A large group has many members
 that nearly reach the wanted similarity, and each of them must be held against all others: sets are
-dealt into blocks of few megabytes, and two blocks meet where a list has members in both.
+dealt into blocks of some megabytes, and two blocks meet where a list has members in both.
 
 A task holds the sets of a meeting and counts shared values by inverted lists of its own, first those
 of the sketches. They bound what the sketch of the union can estimate, which filters; the full sets
@@ -60,7 +60,7 @@ SIGNATURE_SLACK = 6
 # An estimate so far below the wanted similarity lies five standard errors off.
 ESTIMATE_SLACK = 0.3
 # Bytes of shingle hashes in a block of sets.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
 # Blocks of one list that are held in one row.
 BLOCKS_PER_ROW = 256
 # Fills the sketches of short texts.
@@ -218,10 +218,15 @@ def meetings_with_leaders(lists: DataFrame, percent: int) -> DataFrame:
     return dealt.drop("lead").unionAll(dealt.select("x", "y", "lead.*").distinct())
 
 
-def meetings_of_all(lists: DataFrame) -> DataFrame:
-    """All members of lists that hold several groups; blocks (x, y) meet if a list has members in both."""
+def meetings_of_all(lists: DataFrame, percent: int) -> DataFrame:
+    """Members of lists that may be like one of another group; blocks (x, y) meet if a list has members in both."""
     several = lists.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-    rest = stored(lists.join(several.select("run"), "run").select("run", "set_id", "root", "n_shingles"), "mixed-lists")
+    mixed_lists = lists.join(several.select("run"), "run")
+    other = mixed_lists.select(*[F.col(c).alias(f"{c}_2") for c in ("run", "root", "n_shingles", "signature")])
+    # members without anyone like them in a list, such as texts that only share a passage, don't meet there
+    alike = (F.col("run") == F.col("run_2")) & (F.col("root") != F.col("root_2")) & _alike("signature", "signature_2", percent)
+    alike &= 100 * F.least("n_shingles", "n_shingles_2") >= percent * F.greatest("n_shingles", "n_shingles_2")
+    rest = stored(mixed_lists.join(other, alike, "left_semi").select("run", "set_id", "root", "n_shingles"), "mixed-lists")
     blocks = _blocks(rest.select("set_id", "n_shingles").distinct())
     rest = rest.withColumn("block", F.pmod(F.xxhash64("set_id"), F.lit(blocks)))
     others = rest.select("run", "block").distinct().groupBy("run", F.floor(F.col("block") / BLOCKS_PER_ROW).alias("part")).agg(
@@ -266,8 +271,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = stored(shingle_sets(docs, listed, shingle_words), "shingle-sets")
 
     links, groups, placed = None, None, lists.withColumn("root", F.col("set_id"))
-    for meetings in (lambda lists: meetings_with_leaders(lists, percent), meetings_of_all):
-        found = stored(confirmed_links(meetings(placed), sets, percent), "links")
+    for meetings in (meetings_with_leaders, meetings_of_all):
+        found = stored(confirmed_links(meetings(placed, percent), sets, percent), "links")
         if groups is not None and found.isEmpty():
             continue
         links = found if links is None else links.unionAll(found)
