@@ -41,12 +41,9 @@ TRAIN_TEXTS = 1500
 STRETCH = 48
 STEPS = 80
 RATE = 0.3
-# A secret holds a token of this length or more that has a digit; others are not looked for.
+# What is shorter is no secret.
 LEAST_LEARNED = 12
-LONG = re.compile(r"[\w+/.-]{12,}")
-DIGIT = re.compile(r"\d")
-# Characters before and after such a token that the field reads with it.
-CONTEXT = 120
+BARRED = -1e9
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -98,7 +95,7 @@ class SecretTagger:
     def viterbi(self, scores: np.ndarray) -> np.ndarray:
         """Best tags for one text's (token, tag) scores; a secret can't begin inside."""
         best, back = scores[0].copy(), np.zeros(scores.shape, np.int8)
-        best[INSIDE] = -1e9
+        best[INSIDE] = BARRED
         for t in range(1, len(scores)):
             reach = best[:, None] + self.moves
             back[t] = reach.argmax(axis=0)
@@ -109,6 +106,28 @@ class SecretTagger:
             tags[t - 1] = back[t, tags[t]]
         return tags
 
+    def tags(self, scores: np.ndarray) -> np.ndarray:
+        """What `viterbi` gives for the whole text, faster.
+
+        A run of tokens is a secret only if its tags gain something over OUTSIDE. A bound on that gain is found
+        for every token, over all runs that hold it, and the method runs where the bound isn't negative.
+        """
+        stay = self.moves[OUTSIDE, OUTSIDE]
+        gains = scores[:, :OUTSIDE].max(axis=1) - scores[:, OUTSIDE]
+        gains[1:] += self.moves[:, :OUTSIDE].max() - stay
+        sums = np.append(0, np.cumsum(gains))
+        most = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        may = most + max(self.moves[:OUTSIDE, OUTSIDE].max() - stay, 0) > -1e-6
+        tags = np.full(len(scores), OUTSIDE, np.int8)
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], may, [False]])))
+        for start, end in edges.reshape(-1, 2):
+            first, last = max(start - 1, 0), min(end + 1, len(scores))
+            part = scores[first:last].copy()
+            part[:start - first, :OUTSIDE] = BARRED
+            part[end - first:, :OUTSIDE] = BARRED
+            tags[first:last] = self.viterbi(part)
+        return tags
+
 
 class Finder:
     """Finds secrets in texts; remembers the scores of the tokens it has met."""
@@ -117,43 +136,29 @@ class Finder:
         self.tagger = tagger
         self.table = WordTable(self._scores, limit=200_000)
 
-    def _scores(self, token: str) -> tuple[float, ...]:
-        own, before, after = self.tagger.weights[:, _buckets(token)].sum(axis=1)
-        return (*own, *before, *after)
+    def _scores(self, token: str) -> bytes:
+        return self.tagger.weights[:, _buckets(token)].sum(axis=1).tobytes()
 
-    def _tagged(self, text: str, trait: int) -> list[tuple[int, int]]:
-        """Secrets in a stretch of a text."""
-        found: list[list[int]] = []
-        matches = list(TOKEN.finditer(text))
-        table = np.array([self.table[m[0]] for m in matches]).reshape(-1, 3, 3)
-        scores = table[:, 0].copy()
+    def learned_spans(self, text: str) -> list[tuple[int, int]]:
+        """Secrets by the field, which reads every token of the text."""
+        tokens = TOKEN.findall(text)
+        if not tokens:
+            return []
+        table = np.frombuffer(b"".join(map(self.table.__getitem__, tokens)), np.float32).reshape(-1, 3, 3)
+        scores = table[:, 0] + self.tagger.by_text[_text_trait(text)].astype(float)
         scores[1:] += table[:-1, 1]
         scores[:-1] += table[1:, 2]
-        for tag, m in zip(self.tagger.viterbi(scores + self.tagger.by_text[trait]), matches):
+        tags = self.tagger.tags(scores)
+        if (tags == OUTSIDE).all():
+            return []
+        found: list[list[int]] = []
+        for tag, m in zip(tags.tolist(), TOKEN.finditer(text)):
             if tag == BEGIN:
                 found.append([m.start(), m.end()])
             elif tag == INSIDE:
                 found[-1][1] = m.end()
         return [(a, b) for a, b in found if b - a >= LEAST_LEARNED]
 
-    def learned_spans(self, text: str) -> list[tuple[int, int]]:
-        """Secrets by the field, which is run over the surroundings of every token that may be one."""
-        stretches: list[list[int]] = []
-        for m in LONG.finditer(text):
-            if not DIGIT.search(m[0]):
-                continue
-            start = text.rfind(" ", 0, max(m.start() - CONTEXT, 0)) + 1
-            end = text.find(" ", m.end() + CONTEXT)
-            end = len(text) if end < 0 else end
-            if stretches and start <= stretches[-1][1]:
-                stretches[-1][1] = end
-            else:
-                stretches.append([start, end])
-        if not stretches:
-            return []
-        trait = _text_trait(text)
-        return [(start + a, start + b) for start, end in stretches for a, b in self._tagged(text[start:end], trait)]
-
     def __call__(self, text: str) -> list[tuple[int, int, int]]:
         """(start, kind, end) of all secrets in order; kinds are places in KINDS."""
         base = pattern_spans(text)
