@@ -68,9 +68,21 @@ def latest_deal_version(loaded: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of the text `columns` of a row, which is the same only for rows equal in all of them.
+
+    Every value goes in with its length, and nulls with a mark, so that no two rows give the same input.
+    """
+    values = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def repeated_row_report(raw: DataFrame) -> DataFrame:
-    """Per raw file: rows, distinct full rows and exact repeats."""
-    per_row = raw.groupBy("source_path", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    """Per raw file: rows, distinct full rows and exact repeats.
+
+    Rows are told apart by their digests, so that only these are shuffled.
+    """
+    per_row = raw.groupBy("source_path", row_digest(RAW_COLUMNS).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
     return (
         per_row.groupBy("source_path")
         .agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from plotline.operators import histograms, profiles, quantiles, rare_labels, summary, trends
+from plotline.operators import audits, histograms, profiles, quantiles, rare_labels, summary, trends
 from plotline.operators.recode import recode
+from plotline.schema import RAW_COLUMNS, RAW_SCHEMA
 from tests.conftest import sf_dir
 
 
@@ -214,3 +216,13 @@ def test_trend_pivot_has_a_column_for_every_district(spark):
     assert got.columns == ["year", "南區", "東區", "西區"]
     assert [tuple(r) for r in got.collect()] == [(2012, None, 3.0, None), (2013, None, 4.0, 5.0)]
     assert trend_pivot(trend.limit(0), names).count() == 0
+
+
+def test_repeated_rows_meet_by_digest(spark):
+    """Equal values in other columns make other rows, and the text of rows isn't shuffled."""
+    deals = [{"district": "東區"}, {"district": "東區"}, {"address": "東區"}, {"district": "東", "address": "區"}, {"district": ""}, {}, {}]
+    raw = spark.createDataFrame([("f", *[deal.get(c) for c in RAW_COLUMNS]) for deal in deals], RAW_SCHEMA)
+    report = audits.repeated_row_report(raw)
+    assert [tuple(r) for r in report.collect()] == [("f", 7, 5, 2)]
+    keys = re.findall(r"hashpartitioning\((.*?)\)", report._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("address" in key for key in keys)
