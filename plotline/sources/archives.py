@@ -1,10 +1,12 @@
 """Quarterly ZIP archives unpacked on the executors, with a ledger of every archive and member.
 
-Each archive `{folder}.zip` holds the CSV files of one release folder. Archives are read as binary
-files, one archive per task at a time (ZIP files cannot be split), and unpacked inside the task with
-`mapInArrow`, which parses the members with pandas in bounded batches and binds them to columns by
-header name. Rows and ledger entries leave in one stream and are staged as Parquet, so archives are
-unpacked once.
+Each archive `{folder}.zip` holds the CSV files of one release folder. Tasks open archives where they lie
+and read only what they need: first their lists of members, then the members, dealt evenly over the
+cluster. So neither the size of an archive nor its number of members matters to a task's memory. Members
+are parsed with pandas in bounded batches and bound to columns by header name. Rows and ledger entries
+leave in one stream and are staged as Parquet, so archives are unpacked once.
+
+Archives may lie in any store that pyarrow opens: shared folders, HDFS, S3, Google or Azure storage.
 
 Nothing broken stops the job. An archive that can't be opened gives one ledger entry with its error. A
 member whose bytes don't match their checksum, that is encrypted or can't be parsed, gives an entry with
@@ -13,14 +15,17 @@ its error and no rows.
 
 from __future__ import annotations
 
+import io
+import re
 import tempfile
 import zipfile
 from collections.abc import Iterator
 from typing import IO
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -32,13 +37,28 @@ UNPACKED_SCHEMA = StructType(
     [StructField("source_path", StringType())] + [StructField(c, StringType()) for c in RAW_COLUMNS]
     + [StructField(c, StringType()) for c in ("release", "member", "error")] + [StructField("n_rows", LongType())]
 )
+# A member by its place in an archive's directory; the archive's own row has no place, and an error if it can't be opened.
+MEMBER_SCHEMA = "release string, uri string, place int, error string"
 BATCH_ROWS = 50_000
 # Rows of a member are held in memory up to this size, and beyond it in a file of the task.
 SPOOL_BYTES = 64 << 20
+READ_BYTES = 1 << 20
 
 _ARROW_SCHEMA = pa.schema([(f.name, pa.int64() if f.name == "n_rows" else pa.string()) for f in UNPACKED_SCHEMA])
 
 
+class StoreError(Exception):
+    """A store failed to give a file's bytes. This says nothing about the file, so it ends the task."""
+
+
+class StoredFile(io.BufferedReader):
+    def read(self, *size: int) -> bytes:
+        try:
+            return super().read(*size)
+        except OSError as exc:
+            raise StoreError(str(exc)) from exc
+
+
 def _batch(n: int, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _ARROW_SCHEMA], schema=_ARROW_SCHEMA)
@@ -75,6 +95,8 @@ def _member(release: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> It
                     n += batch.num_rows
                 while file.read(1 << 20):  # the checksum is verified at the end
                     pass
+        except StoreError:
+            raise
         except Exception as exc:
             yield _entry(release, name, f"{type(exc).__name__}: {exc}", 0)
             return
@@ -83,48 +105,66 @@ def _member(release: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> It
     yield _entry(release, name, None, n)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file(uri: str) -> StoredFile:
+    store, path = FileSystem.from_uri(uri)
+    return StoredFile(store.open_input_file(path), READ_BYTES)
+
+
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each archive and one for each of its CSV members."""
     for batch in batches:
-        for release, content in zip(batch["release"].to_pylist(), batch["content"]):
+        for release, uri in zip(batch["release"].to_pylist(), batch["uri"].to_pylist()):
+            places, error, file = [None], None, _file(uri)
             try:
-                archive = zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
-                members = [i for i in archive.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv")]
+                with zipfile.ZipFile(file) as archive:
+                    places += [i for i, m in enumerate(archive.infolist()) if not m.is_dir() and m.filename.lower().endswith(".csv")]
+            except StoreError:
+                raise
             except Exception as exc:
-                yield _entry(release, None, f"{type(exc).__name__}: {exc}", 0)
+                error = f"{type(exc).__name__}: {exc}"
+            n = len(places)
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in (
+                ([release] * n, pa.string()), ([uri] * n, pa.string()), (places, pa.int32()), ([error] * n, pa.string()))], ["release", "uri", "place", "error"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["place"] is None:
+                yield _entry(row["release"], None, row["error"], 0)
                 continue
-            with archive:
-                yield _entry(release, None, None, 0)
-                for info in members:
-                    yield from _member(release, archive, info)
+            with zipfile.ZipFile(_file(row["uri"])) as archive:
+                yield from _member(row["release"], archive, archive.infolist()[row["place"]])
 
 
-def _release(path: Column, root_uri: str) -> Column:
-    return F.regexp_replace(_relative(path, root_uri), r"\.zip$", "").alias("release")
+def _store_uri(spark: SparkSession, path: str) -> str:
+    """The address by which pyarrow opens a file that Spark has at `path`."""
+    if path.startswith("viewfs:"):  # the mount points are known to Hadoop alone
+        mounted = spark._jvm.org.apache.hadoop.fs.Path(path)
+        path = mounted.getFileSystem(spark._jsc.hadoopConfiguration()).resolvePath(mounted).toString()
+    path = re.sub("^file:/+", "file:///", re.sub("^s3a:", "s3:", path))
+    return quote(path, safe="/:@")
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and ledger entries of the `*.zip` archives under `root`.
-
-    Scans leave out files without any bytes, so these get their entries from the list of files.
-    """
+    """Rows and ledger entries of the `*.zip` archives under `root`."""
     import plotline
     from plotline.session import ship_package
 
     ship_package(spark, plotline)
     root = root.rstrip("/")
-    root_uri = _qualified(spark, root)
-    archives = (
+    listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.zip")
         .load(root)
+        .inputFiles()
     )
-    listed = spark.createDataFrame([(unquote(path),) for path in archives.inputFiles()], "path string")
-    empty = listed.select(_release(F.col("path"), root_uri)).join(archives.select(_release(F.col("path"), root_uri)), "release", "left_anti")
-    entries = empty.select(*[F.col("release") if f.name == "release" else F.lit("empty file" if f.name == "error" else None).cast(f.dataType).alias(f.name)
-                             for f in UNPACKED_SCHEMA])
-    # Scan tasks pack whole archives (a binary file is never split); each is unpacked in turn.
-    return archives.select(_release(F.col("path"), root_uri), "content").mapInArrow(_unpack, UNPACKED_SCHEMA).union(entries)
+    paths = [unquote(path) for path in listed]
+    tasks = max(len(paths), spark.sparkContext.defaultParallelism)
+    archives = spark.createDataFrame([(p, _store_uri(spark, p)) for p in paths], "path string, uri string").select(
+        F.regexp_replace(_relative(F.col("path"), _qualified(spark, root)), r"\.zip$", "").alias("release"), "uri")
+    return archives.mapInArrow(_list_members, MEMBER_SCHEMA).repartition(tasks).mapInArrow(_unpack, UNPACKED_SCHEMA)
 
 
 def ingest_archives(spark: SparkSession, root: str, staging: str) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from plotline.plans.intake import IntakePaths, take_in_archives
+from plotline.sources.archives import unpack_archives
 
 HEADER = "鄉鎮市區,總價元,建物現況格局-房\n"
 SUBHEADER = "district,total price NTD,rooms\n"
@@ -46,3 +49,12 @@ def test_broken_archives_and_members_are_skipped(spark, tmp_path):
     skipped = {(r.release[11:], r.member): r.error for r in spark.read.parquet(paths.skipped).collect()}
     assert set(skipped) == {(r, "a_lvr_land_a.csv") for r in ("1102", "1103", "1104")} | {(r, None) for r in ("1111", "1112", "1113")}
     assert all(skipped.values())
+
+
+def test_members_of_one_archive_are_unpacked_by_several_tasks(spark, tmp_path):
+    rows = HEADER + "東區,100,2\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a b%20東.zip").write_bytes(archive({f"{i}.csv": rows for i in range(40)}))
+    got = unpack_archives(spark, str(tmp_path / "in")).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.source_path, r.district) for r in got if r.source_path} == {(f"a b%20東/{i}.csv", "東區") for i in range(40)}
+    assert len(got) == 81 and len({r.task for r in got}) > 1
