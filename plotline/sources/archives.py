@@ -39,9 +39,9 @@ UNPACKED_SCHEMA = StructType(
 )
 # A member by its place in an archive's directory; the archive's own row has no place, and an error if it can't be opened.
 MEMBER_SCHEMA = "release string, uri string, place int, error string"
-BATCH_ROWS = 50_000
+BATCH_ROWS = 20_000
 # Rows of a member are held in memory up to this size, and beyond it in a file of the task.
-SPOOL_BYTES = 64 << 20
+SPOOL_BYTES = 16 << 20
 READ_BYTES = 1 << 20
 
 _ARROW_SCHEMA = pa.schema([(f.name, pa.int64() if f.name == "n_rows" else pa.string()) for f in UNPACKED_SCHEMA])
