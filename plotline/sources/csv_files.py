@@ -1,9 +1,9 @@
 """Release CSV files whose header order and spelling change between releases.
 
 A multi-file CSV read binds columns by position, which silently swaps values when files order
-their headers differently. So the listed files are grouped by header layout, each layout is
-read once with a schema in its own column order, columns are renamed to the raw names by
-header name, and the layouts are unioned by name. A name missing from a layout reads as null.
+their headers differently. So files are read by position, all those with equally many columns in
+one scan, and each row then takes its values from the places that its file's header gives them. A
+name missing from a header reads as null.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plotline.schema import HEADER_NAMES, RAW_COLUMNS
+from plotline.session import broadcast_if_small
 
 # Never present in release files; lets a quoted "" read as an empty string and an empty
 # unquoted field read as null.
@@ -70,33 +71,26 @@ def read_release_csvs(spark: SparkSession, root: str, release_files: DataFrame)
     listed = (release_files.where(F.col("readable"))
               .select("source_path", "header")
               .join(present, "source_path", "inner"))
-    # One row per listed file: the read plan needs the file names and layouts on the driver.
-    layouts: dict[tuple, list[str]] = defaultdict(list)
+    # One row per listed file: the read plan needs the file names and their places on the driver.
+    widths: dict[int, list[tuple[str, list[int | None]]]] = defaultdict(list)
     for row in listed.collect():
-        layouts[tuple(row["header"])].append(row["source_path"])
+        names = header_to_columns(row["header"])
+        widths[len(names)].append((row["source_path"], [names.index(c) if c in names else None for c in RAW_COLUMNS]))
     root_uri = _qualified(spark, root)
-    parts = []
-    for header, paths in sorted(layouts.items()):
-        names = header_to_columns(list(header))
-        schema = StructType([StructField(n, StringType()) for n in names])
-        df = (
-            spark.read.schema(schema)
+    out = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in ["source_path", *RAW_COLUMNS]]))
+    for width, files in sorted(widths.items()):
+        fields = [f"_{i}" for i in range(width)]
+        values = (
+            spark.read.schema(StructType([StructField(f, StringType()) for f in fields]))
             .option("header", "true")
             .option("multiLine", "true")
             .option("escape", '"')
             .option("nullValue", _NULL_SENTINEL)
             .option("mode", "FAILFAST")
-            .csv([f"{root}/{p}" for p in sorted(paths)])
+            .csv([f"{root}/{path}" for path in sorted({path for path, _ in files})])
+            .select(_relative(F.col("_metadata.file_path"), root_uri).alias("source_path"), F.array(*fields).alias("values"))
         )
-        df = df.select(_relative(F.col("_metadata.file_path"), root_uri).alias("source_path"),
-                       *[F.col(c) if c in names else F.lit(None).cast("string").alias(c)
-                         for c in RAW_COLUMNS])
-        parts.append(df)
-    if not parts:
-        fields = [StructField("source_path", StringType())] + [
-            StructField(c, StringType()) for c in RAW_COLUMNS]
-        return spark.createDataFrame([], StructType(fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        places = broadcast_if_small(spark.createDataFrame(files, "source_path string, places array<int>"))
+        out = out.union(values.join(places, "source_path").select(
+            "source_path", *[F.get("values", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(RAW_COLUMNS)]))
     return out
