@@ -145,3 +145,10 @@ def test_resume_follows_withdrawn_and_reverted_releases(spark, data_root):
         now = dataclasses.replace(tables, deal_rows=rows)
         counts.append(history.resume_history_build(spark, now, paths, "a").count())
     assert counts[0] == counts[2] > counts[1] > 0
+
+
+def test_history_export_is_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "MAX_RECORDS_PER_EXPORT", 40)
+    history.export_history_json(spark, spark.range(100).coalesce(1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.json.gz"))) == 3
+    assert {r.id for r in spark.read.json(str(tmp_path / "out")).collect()} == set(range(100))
