@@ -8,7 +8,7 @@ never saw get an estimate like all others.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +62,14 @@ def fit_price_model(homes: DataFrame, path: str) -> None:
     """Fit the model to `homes` and store it under `path`, in place of an earlier one."""
     typical_prices(homes).write.mode("overwrite").parquet(f"{path}/typical")
     rows = _with_typical(homes, homes.sparkSession.read.parquet(f"{path}/typical"))
-    rows = stored(rows.select(*LABELS, *NUMBERS, (F.ln("price_per_ping") - F.col("typical")).alias("rest")), "model-rows")
     hasher = FeatureHasher(inputCols=LABELS + NUMBERS, outputCol="features", numFeatures=BUCKETS,
                            categoricalCols=["floors", "rooms", "halls", "baths", "age_band"])
+    # the regression reads its rows several times, so labels are hashed and stored beforehand
+    hashed = hasher.transform(rows.withColumn("rest", F.ln("price_per_ping") - F.col("typical")))
+    hashed = stored(hashed.select("features", "rest"), "model-rows")
     # the Huber loss keeps mistyped prices from bending the model
     regression = LinearRegression(featuresCol="features", labelCol="rest", loss="huber", regParam=0.01, maxIter=60)
-    Pipeline(stages=[hasher, regression]).fit(rows).write().overwrite().save(f"{path}/regression")
+    PipelineModel([hasher, regression.fit(hashed)]).write().overwrite().save(f"{path}/regression")
 
 
 def estimate_prices(homes: DataFrame, path: str) -> DataFrame:

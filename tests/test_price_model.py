@@ -8,7 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plotline.operators import price_model
 from plotline.operators.price_model import estimate_latest_year, estimate_prices
+from plotline.session import stored
 from tests.test_deals_over_time import clean_rows
 
 
@@ -36,3 +38,10 @@ def test_estimates_beat_city_medians_and_ignore_held_out_prices(spark, tmp_path)
     stored = estimate_prices(clean.where("serial_no = 'new'"), f"{tmp_path}/a/model").first()
     assert stored.estimate == pytest.approx(got["new"].estimate)
     assert estimate_latest_year(clean.where("year = 2019"), f"{tmp_path}/c").collect() == []
+
+
+def test_labels_are_hashed_once_before_the_regression(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(price_model, "stored", lambda df, name: kept.append(df.columns) or stored(df, name))
+    price_model.fit_price_model(clean_rows(spark, homes(100)), str(tmp_path))
+    assert kept == [["features", "rest"]]
