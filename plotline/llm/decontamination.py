@@ -97,7 +97,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = stored(benchmark.select("item_id", words_of("text").alias("words")).where("size(words) > 0").distinct().select(
         F.xxhash64("item_id", "words").alias("item"), "item_id", "words"), "benchmark-items")
-    terms = items.select(F.explode("words").alias("word")).union(items.sparkSession.createDataFrame([("",)], "word string"))
+    terms = items.select(F.explode("words").alias("word")).union(items.sparkSession.range(1).select(F.lit("")))
     index = stored(postings(docs, stored(terms.distinct(), "benchmark-words")), "postings")
     matches = stored(benchmark_matches(docs, index, items), "benchmark-matches")
     hits = matches.select("key", F.explode("positions").alias("position")).distinct().groupBy("key").agg(F.count("*").alias("n_hit"))

@@ -39,6 +39,7 @@ from plotline.llm.words import (
     few_keys,
     map_texts,
     mixed,
+    release_memory,
     row_key,
     shingle_hashes,
     split_words,
@@ -243,6 +244,7 @@ def confirmed_links(meetings: DataFrame, sets: DataFrame, percent: int) -> DataF
         ids = rows["set_id"].combine_chunks()
         found = _links_within([np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()],
                               np.unique(rows["root"].to_pylist(), return_inverse=True)[1], percent)
+        release_memory()
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Texts handled between two Arrow outputs, and their bytes; keeps a worker's buffers small.
 ROWS_PER_STEP = 256
 BYTES_PER_STEP = 1 << 20
+# Bytes that Spark hands to a worker at once; rows alone don't bound them where texts are long.
+BYTES_PER_BATCH = 4 << 20
 
 
 class WordTable(dict):
@@ -89,10 +91,28 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make this library and batches of bounded size available to the Python workers."""
+    ship_package(spark, plotline)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+
+
+def release_memory() -> None:
+    """Give back what a worker would otherwise hold until its next task, beside jobs that need the memory."""
+    WORD_HASHES.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def change_rows(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """`df` after `change`, which drops rows or replaces values in small slices of it."""
-    ship_package(df.sparkSession, plotline)
-    return df.mapInArrow(lambda batches: (change(part) for batch in batches for part in slices(batch)), df.schema)
+    prepare(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(change, slices(batch))
+        release_memory()
+
+    return df.mapInArrow(run, df.schema)
 
 
 def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -100,7 +120,7 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str
 
     The function runs on the executors; nothing is kept between slices.
     """
-    ship_package(df.sparkSession, plotline)
+    prepare(df.sparkSession)
     fields = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +129,7 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str
                 columns = make(part)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f]) if not isinstance(
                     columns[f], pa.Array) else columns[f] for f in fields], fields)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
