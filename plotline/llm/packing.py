@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import numpy as np
@@ -37,12 +38,17 @@ RANK_BITS = 48
 KNOWN_WORDS = 1_000_000
 # Parts the words that are encoded together; white space around it keeps it a token of its own.
 MARK = b"\x01"
+# Marks that end a word and are split from a letter before them.
+ENDINGS = b".,;:!?*#$%&"
+# Combining marks that may join an ASCII letter start with this byte.
+COMBINING = b"\xCC"
 
 
 class WordEncoder:
     """Token ids of texts, word by word, for tokenizers that split at white space and drop it.
 
-    Words recur, so most of them are looked up; new ones are encoded many at a time.
+    Words recur, so most of them are looked up. New ones are encoded many at a time, or by the
+    tokenizer's model alone where it would get them unchanged.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,33 +57,59 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.mark = self._ids(MARK)[0]
         self.known: dict[bytes, bytes] = {}
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normal is not None and normal.normalize_str(ascii_uppercase) == ascii_lowercase
+        whole = self.ignores_case and split is not None and [x for x, _ in split.pre_tokenize_str(ascii_lowercase)] == [ascii_lowercase]
+        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model if whole and not any(x.isalpha() for x in self.added) else None
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    def _folded(self, text: bytes) -> bytes:
+        """`text` with A-Z in lower case, unless that could change its ids.
+
+        A small letter may form one character with a mark where the capital does not, and a token that
+        was added to the tokenizer is only found as it is written.
+        """
+        lower = text.lower()
+        return text if COMBINING in text or any(x in lower for x in self.added) else lower
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, starts: Iterable[int], ends: Iterable[int]) -> None:
+        found = ids.tobytes()
+        self.known.update((w, found[4 * a:4 * b]) for w, a, b in zip(words, starts, ends))
 
     def _learn(self, words: Iterable[bytes]) -> None:
         new = [w for w in words if w not in self.known]
+        if self.model:
+            letters = [w for w in new if w.isalpha() and w.islower()]
+            ids, ends = [], [0]
+            for tokens in map(self.model.tokenize, map(bytes.decode, letters)):
+                ids += [x.id for x in tokens]
+                ends.append(len(ids))
+            self._keep(letters, np.array(ids, "<u4"), ends, ends[1:])
+            new = [w for w in new if w not in self.known]
         plain = [w for w in new if MARK not in w]
         self.known.update((w, self._ids(w).tobytes()) for w in new if MARK in w)
-        for start in range(0, len(plain), 500):
-            part = plain[start:start + 500]
+        for start in range(0, len(plain), 100):
+            part = plain[start:start + 100]
             ids = self._ids((b" " + MARK + b" ").join(part))
-            ends = np.append(np.nonzero(ids == self.mark)[0], len(ids))
-            first = 0
-            for word, end in zip(part, ends):
-                self.known[word] = ids[first:end].tobytes()
-                first = end + 1
+            ends = np.append(np.nonzero(ids == self.mark)[0], len(ids)).tolist()
+            self._keep(part, ids, [0, *(end + 1 for end in ends)], ends)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit numbers."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+        if self.ignores_case:
+            texts = [self._folded(text) for text in texts]
         split = [text.split() for text in texts]
         missing = set(chain.from_iterable(split)).difference(self.known)
-        # a full stop or comma after a letter is a token of its own, so the word without it will do
-        ended = [w for w in missing if len(w) > 1 and w[-1] in b".," and w[-2:-1].isalpha()]
-        self._learn({b".", b","}.union(missing.difference(ended), (w[:-1] for w in ended)))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+        # the ids of a word and of the marks after its last letter are joined
+        heads = {w: w.rstrip(ENDINGS) for w in missing if w[-1] in ENDINGS}
+        heads = {w: head for w, head in heads.items() if head[-1:].isalpha()}
+        self._learn({w[len(head):] for w, head in heads.items()}.union(missing.difference(heads), heads.values()))
+        self.known.update((w, self.known[head] + self.known[w[len(head):]]) for w, head in heads.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -212,8 +244,8 @@ def packed_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOK
     pieces = stored(token_pieces(docs, tokenizer_file, size, with_tokens), "token-pieces")
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots = _slots(packing_plan(counts, size))
-    groups = docs.sparkSession.createDataFrame(
-        [(k, -(-v // ROWS_PER_GROUP)) for k, v in counts.items()], "length long, n_groups long")
+    groups = docs.sparkSession.createDataFrame(pa.table({
+        "length": pa.array(counts, pa.int64()), "n_groups": pa.array([-(-v // ROWS_PER_GROUP) for v in counts.values()], pa.int64())}))
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), "n_groups")
     dealt = pieces.join(F.broadcast(groups), "length").withColumn("group", group)
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
