@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import plotline
-from plotline.llm.words import SPREAD, as_bytes, map_texts, mixed, slices, split_words, word_hashes
-from plotline.session import read_table, ship_package, stored
+from plotline.llm.words import SPREAD, as_bytes, map_texts, mixed, prepare, release_memory, slices, split_words, word_hashes
+from plotline.session import read_table, stored
 
 END = b"\n"  # no word is a line break
 PROBES = 8
@@ -80,7 +79,7 @@ def _counted(hashes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.
 
 def _blocks(docs: DataFrame, n_shards: int) -> DataFrame:
     """Counts of words and pairs by shard, as one row for each task's stretch of texts."""
-    ship_package(docs.sparkSession, plotline)
+    prepare(docs.sparkSession)
 
     def hand_on(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         rows: list[list] = [[[], []] for _ in range(n_shards)]
@@ -107,6 +106,7 @@ def _blocks(docs: DataFrame, n_shards: int) -> DataFrame:
                     parts, held = [], 0
         if parts:
             yield from hand_on(parts)
+        release_memory()
     return docs.select("text").mapInArrow(count, "shard int, words binary, n_words binary, pairs binary, n_pairs binary")
 
 
@@ -147,18 +147,22 @@ class Counts:
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """Level of each pair's count in the filter; 0 if it never occurred or lies in another part."""
-        out = np.zeros(len(pairs), np.uint8)
-        shard = _shard(pairs, self.n_shards) - self.first
+        # in order of their hashes, repeated pairs are looked up once and successive ones in the same shard
+        distinct, place = np.unique(pairs, return_inverse=True)
+        out = np.zeros(len(distinct), np.uint8)
+        shard = _shard(distinct, self.n_shards) - self.first
         left = np.flatnonzero((shard >= 0) & (shard < len(self.starts) - 1))
+        hashes, start, bits = distinct[left], self.starts[shard[left]], np.diff(self.starts)[shard[left]].astype(np.uint64)
         level = 0
         while len(left):
             level += 1
             for i in range(PROBES):
-                start = self.starts[shard[left]]
-                bit = start + _probe(pairs[left], level, i, self.starts[shard[left] + 1] - start).astype(np.int64)
-                left = left[(self.filter[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
+                bit = start + _probe(hashes, level, i, bits).astype(np.int64)
+                is_set = (self.filter[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+                if not is_set.all():
+                    left, hashes, start, bits = left[is_set], hashes[is_set], start[is_set], bits[is_set]
             out[left] = level
-        return out
+        return out[place]
 
 
 @dataclass
