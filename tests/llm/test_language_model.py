@@ -39,3 +39,11 @@ def test_probabilities_after_a_word_sum_to_one_at_most(spark):
     counts = part.of_words(hashes)
     likely = lm.chances(model.tokens, model.vocabulary, counts, np.full(len(counts), 4096), levels)
     assert 0.9 < likely.sum() <= 1 and likely[1:5].min() > 0.15
+
+
+def test_repeated_pairs_are_looked_up_once(monkeypatch):
+    counts = lm.Counts(1, 0, np.zeros(0, np.uint64), np.zeros(0, np.int64), np.array([0, 64]), np.zeros(8, np.uint8))
+    looked_up, probe = [], lm._probe
+    monkeypatch.setattr(lm, "_probe", lambda hashes, *rest: looked_up.append(len(hashes)) or probe(hashes, *rest))
+    assert counts.levels(np.array([7, 5] * 100, np.uint64)).tolist() == [0] * 200
+    assert looked_up[0] == 2
