@@ -62,6 +62,8 @@ SIGNATURE_SLACK = 6
 ESTIMATE_SLACK = 0.3
 # Bytes of shingle hashes in a block of sets.
 BLOCK_BYTES = 8 << 20
+# Bytes of shingle hashes that stay together in a block.
+FAMILY_BYTES = BLOCK_BYTES // 4
 # Blocks of one list that are held in one row.
 BLOCKS_PER_ROW = 256
 # Fills the sketches of short texts.
@@ -131,7 +133,10 @@ def _runs(sketches: np.ndarray, size: int) -> np.ndarray:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """(run, set_id, n_shingles) of every run that more than one class holds."""
+    """(run, number) of every run that more than one class holds.
+
+    Most runs have one holder. Their rows are short, as all of them are sent once to find the others.
+    """
     def make(batch: pa.RecordBatch) -> dict:
         sketches = _matrix(batch["sketch"])
         runs = [_runs(sketches, RUN)]
@@ -140,8 +145,8 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
             runs[-1][sketches[:, most] != NONE] = 0
         runs = np.concatenate(runs, axis=1)
         row, place = np.nonzero(runs)
-        return {"run": runs[row, place].view(np.int64), **{c: batch[c].take(pa.array(row)) for c in ("set_id", "n_shingles")}}
-    listed = map_texts(classes.select("set_id", "n_shingles", "sketch"), make, "run long, set_id binary, n_shingles long")
+        return {"run": runs[row, place].view(np.int64), "number": batch["number"].take(pa.array(row))}
+    listed = map_texts(classes.select("number", "sketch"), make, "run long, number long")
     shared = listed.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     return listed.join(shared.select("run"), "run")
 
@@ -207,11 +212,14 @@ def meetings_with_leaders(lists: DataFrame, percent: int) -> DataFrame:
     `lists` has run, set_id, root, n_shingles and signature. A leader with many members meets them in
     several parts.
     """
-    leader = F.struct(F.xxhash64("set_id").alias("order"), "set_id", "root", "n_shingles", "signature")
-    led = lists.join(lists.groupBy("run").agg(F.min(leader).alias("lead")), "run").where(
+    order = F.xxhash64("set_id")
+    leaders = lists.groupBy("run").agg(F.min(order).alias("order"))
+    pairs = lists.select("run", "set_id").join(leaders, "run").select("set_id", "order").distinct()
+    members = lists.select("set_id", "root", "n_shingles", "signature").distinct()
+    led = pairs.join(members, "set_id").join(members.select(order.alias("order"), F.struct("*").alias("lead")), "order").where(
         (F.col("set_id") != F.col("lead.set_id")) & _alike("signature", "lead.signature", percent)
         & (100 * F.least("n_shingles", "lead.n_shingles") >= percent * F.greatest("n_shingles", "lead.n_shingles")))
-    led = stored(led.select("set_id", "root", "n_shingles", "lead.order", F.struct(
+    led = stored(led.select("set_id", "root", "n_shingles", "order", F.struct(
         "lead.set_id", "lead.root", "lead.n_shingles").alias("lead")).distinct(), "led-members")
     large = led.groupBy("order").agg(F.floor(8 * F.sum("n_shingles") / BLOCK_BYTES + 1).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
@@ -219,6 +227,19 @@ def meetings_with_leaders(lists: DataFrame, percent: int) -> DataFrame:
     return dealt.drop("lead").unionAll(dealt.select("x", "y", "lead.*").distinct())
 
 
+def dealt_by_family(lists: DataFrame) -> DataFrame:
+    """(set_id, block) of the sets in `lists`. Sets that share a list mostly have one block, so few of them meet in others.
+
+    A family is the sets that share a list with the same least set. Large ones are dealt in parts.
+    """
+    least = lists.groupBy("run").agg(F.min(F.xxhash64("set_id")).alias("family"))
+    sets = stored(lists.join(least, "run").groupBy("set_id").agg(
+        F.min("family").alias("family"), F.max("n_shingles").alias("n_shingles")), "families")
+    parts = sets.groupBy("family").agg(F.floor(8 * F.sum("n_shingles") / FAMILY_BYTES + 1).alias("parts"))
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    return sets.join(parts, "family").select("set_id", F.pmod(F.xxhash64("family", part), F.lit(_blocks(sets))).alias("block"))
+
+
 def meetings_of_all(lists: DataFrame, percent: int) -> DataFrame:
     """Members of lists that may be like one of another group; blocks (x, y) meet if a list has members in both."""
     several = lists.groupBy("run").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
@@ -228,8 +249,7 @@ def meetings_of_all(lists: DataFrame, percent: int) -> DataFrame:
     alike = (F.col("run") == F.col("run_2")) & (F.col("root") != F.col("root_2")) & _alike("signature", "signature_2", percent)
     alike &= 100 * F.least("n_shingles", "n_shingles_2") >= percent * F.greatest("n_shingles", "n_shingles_2")
     rest = stored(mixed_lists.join(other, alike, "left_semi").select("run", "set_id", "root", "n_shingles"), "mixed-lists")
-    blocks = _blocks(rest.select("set_id", "n_shingles").distinct())
-    rest = rest.withColumn("block", F.pmod(F.xxhash64("set_id"), F.lit(blocks)))
+    rest = rest.join(dealt_by_family(rest), "set_id")
     others = rest.select("run", "block").distinct().groupBy("run", F.floor(F.col("block") / BLOCKS_PER_ROW).alias("part")).agg(
         F.sort_array(F.collect_list("block")).alias("others"))
     # lists of one large group have members in the same blocks, so few different rows remain
@@ -267,9 +287,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     leads = sketches.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "sketch", "signature")).alias("x"))
-    classes = stored(leads.select("set_id", "x.*"), "classes")
-    lists = stored(inverted_lists(classes).join(classes.select("set_id", "signature"), "set_id"), "inverted-lists")
-    listed = stored(classes.join(lists.select("set_id").distinct(), "set_id"), "listed-classes")
+    classes = stored(leads.select("set_id", "x.*", F.monotonically_increasing_id().alias("number")), "classes")
+    lists = stored(inverted_lists(classes).join(classes.select("number", "set_id", "n_shingles", "signature"), "number").drop("number"), "inverted-lists")
+    listed = stored(classes.select("set_id", "doc_id", "text_hash").join(lists.select("set_id").distinct(), "set_id"), "listed-classes")
     sets = stored(shingle_sets(docs, listed, shingle_words), "shingle-sets")
 
     links, groups, placed = None, None, lists.withColumn("root", F.col("set_id"))
